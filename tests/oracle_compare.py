@@ -93,11 +93,11 @@ def mismatches(spark_df, sql: str, folder: str, tol: float = 1e-9, key=None):
     return len(g), bad
 
 
-def assert_matches(spark_df, sql: str, folder: str, key=None, tie_share: float = 0.002):
+def assert_matches(spark_df, sql: str, folder: str, key=None, tie_share: float = 0.002, allow_empty=False):
     """Equal up to rounding ties: a few rows may differ by one unit in the last
     rounded place (and in labels read from those values)."""
     n, bad = mismatches(spark_df, sql, folder, key=key)
-    assert n > 0, "empty result proves nothing"
+    assert n > 0 or allow_empty, "empty result proves nothing"
     hard = [b for b in bad if not any(_one_unit(x, y) for x, y in b[1].values())]
     assert not hard, hard[:3]
     assert len(bad) <= max(2, tie_share * n), (len(bad), bad[:3])
