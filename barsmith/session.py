@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,12 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs write intermediate and result tables below it, never to a
-    machine-local folder.
+    Jobs write intermediate and result tables below it. Only a local-mode
+    session without the setting gets a folder of its own.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh
+        # local folder is the shared folder of that one machine.
+        value = tempfile.mkdtemp(prefix="barsmith-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir to a folder "
