@@ -47,7 +47,8 @@ def with_previous(
     )
     # One summary row per chunk: its last row in order; then the previous
     # chunk's summary by a window over the (few) chunks of each group.
-    summary = rows.groupBy(*chunk_keys).agg(F.max(F.struct(*order_by, *columns)).alias("_last"))
+    carried = order_by + [c for c in columns if c not in order_by]
+    summary = rows.groupBy(*chunk_keys).agg(F.max(F.struct(*carried)).alias("_last"))
     cw = Window.partitionBy(*partition_by).orderBy(chunk)
     before = summary.select(*chunk_keys, F.lag("_last").over(cw).alias("_before"))
     firsts = (
