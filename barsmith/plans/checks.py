@@ -249,9 +249,12 @@ def run_suite(checks: list[qc.Check], folder: str, parallelism: int = 8) -> Data
     """
     spark = checks[0].violations.sparkSession
 
+    from barsmith.sources.sinks import is_complete
+
     def store(c: qc.Check):
         path = f"{folder}/{c.name.replace(',', '_')}"
-        store_failures(c.violations, path)
+        if not is_complete(spark, path):
+            store_failures(c.violations, path)
         return path
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

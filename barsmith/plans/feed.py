@@ -45,24 +45,33 @@ def provider_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.provider_revisions(fd.clean_rows(landed(spark, tables_dir)))
 
 
-def load_bars(
-    spark: SparkSession, bars_path: str, feed_path: str, out_dir: str, fmt: str = "parquet"
-) -> dict[str, DataFrame]:
-    """The load job: validate landed files and upsert them into the bar table.
+def load_batch(stored: DataFrame, rows: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Validate landed rows (already in the bar schema) and upsert them.
 
     Writes, below ``out_dir``: ``quarantine`` (rejected rows with reasons),
     ``load_counts`` (rows read, dropped and applied per file) and ``bars``
-    (the new bar table). The bar table being read is never overwritten.
-    Returns the stored tables.
+    (the new bar table). Steps already written completely are not redone, so
+    a stopped load resumes where it stopped. Returns the stored tables.
     """
+    from barsmith.plans.jobs import step
+
+    spark = stored.sparkSession
+    quarantine = step(spark, f"{out_dir}/quarantine", lambda: fd.rejected_rows(rows), "Rejected landed rows")
+    counts = step(spark, f"{out_dir}/load_counts", lambda: fd.load_counts(rows),
+                  "Rows read, dropped and applied per file")
+    bars = step(spark, f"{out_dir}/bars", lambda: fd.upsert_bars(stored, fd.clean_rows(rows)), "Daily price bars")
+    return {"bars": bars, "quarantine": quarantine, "load_counts": counts}
+
+
+def load_bars(
+    spark: SparkSession, bars_path: str, feed_path: str, out_dir: str, fmt: str = "parquet"
+) -> dict[str, DataFrame]:
+    """The load job over stored paths: the bar table being read is never
+    overwritten (the new table goes to ``out_dir/bars``)."""
     if out_dir.rstrip("/") == bars_path.rstrip("/") or bars_path.startswith(out_dir.rstrip("/") + "/bars"):
         raise ValueError("the new bar table must not overwrite the table being read")
     rows = fd.landed_bars(read_landed_files(spark, feed_path, fmt))
-    stored = read_bars(spark, bars_path)
-    quarantine = write_table(fd.rejected_rows(rows), f"{out_dir}/quarantine", "Rejected landed rows")
-    counts = write_table(fd.load_counts(rows), f"{out_dir}/load_counts", "Rows read, dropped and applied per file")
-    bars = write_table(fd.upsert_bars(stored, fd.clean_rows(rows)), f"{out_dir}/bars", "Daily price bars")
-    return {"bars": bars, "quarantine": quarantine, "load_counts": counts}
+    return load_batch(read_bars(spark, bars_path), rows, out_dir)
 
 
 def load_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

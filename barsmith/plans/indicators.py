@@ -37,9 +37,32 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_bars(load_bars(spark, tables_dir))
 
 
-def write_mart(mart: DataFrame, path: str) -> DataFrame:
-    """Replace the stored metrics table, keeping its descriptions."""
-    return write_table(mart, path, MART_DESCRIPTION, MART_COLUMN_DESCRIPTIONS)
+# Number of symbol buckets the stored metrics table is partitioned into, so an
+# incremental refresh rewrites only the buckets of changed symbols.
+MART_BUCKETS = 64
+BUCKET_COLUMN = "SYMBOL_BUCKET"
+
+
+def symbol_bucket(buckets: int = MART_BUCKETS):
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64("SYMBOL"), F.lit(buckets)).cast("int")
+
+
+def write_mart(mart: DataFrame, path: str, buckets: int = MART_BUCKETS) -> DataFrame:
+    """Replace the stored metrics table in full, keeping its descriptions.
+
+    Stored partitioned by a hash bucket of the symbol; the returned table has
+    the 32 metrics columns.
+    """
+    stored = write_table(
+        mart.withColumn(BUCKET_COLUMN, symbol_bucket(buckets)),
+        path,
+        MART_DESCRIPTION,
+        MART_COLUMN_DESCRIPTIONS,
+        partition_by=[BUCKET_COLUMN],
+    )
+    return stored.select(*MART_COLUMNS)
 
 
 # --- staging ----------------------------------------------------------------
@@ -163,8 +186,15 @@ def daily_metrics_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAILY_METRICS_MART_SQL = f"WITH {MART_CTES} SELECT * FROM mart"
 
 
-def build_indicator_tables(staged_df: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the five indicator tables in full below ``folder``; return them stored."""
+def build_indicator_tables(staged_df: DataFrame, folder: str, skip_complete: bool = False) -> dict[str, DataFrame]:
+    """Write the five indicator tables in full below ``folder``; return them stored.
+
+    With ``skip_complete`` a table already written completely is read back
+    instead of rebuilt (resuming a stopped job).
+    """
+    from barsmith.sources.sinks import is_complete
+
+    spark = staged_df.sparkSession
     tables = {
         "moving_averages": (ind.averages_table, "Moving averages of close"),
         "rsi": (ind.rsi_table, "14-row RSI"),
@@ -172,10 +202,14 @@ def build_indicator_tables(staged_df: DataFrame, folder: str) -> dict[str, DataF
         "bollinger": (ind.bands_table, "20-row Bollinger bands"),
         "daily_returns": (ind.returns_table, "Daily returns and volatility"),
     }
-    return {
-        name: write_table(build(staged_df), f"{folder}/{name}", description)
-        for name, (build, description) in tables.items()
-    }
+    out = {}
+    for name, (build, description) in tables.items():
+        path = f"{folder}/{name}"
+        if skip_complete and is_complete(spark, path):
+            out[name] = spark.read.parquet(path)
+        else:
+            out[name] = write_table(build(staged_df), path, description)
+    return out
 
 
 def mart_from_indicator_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def write_table(
     """
     spark = df.sparkSession
     out = with_descriptions(df, column_descriptions)
-    writer = out.write.mode(mode)
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
