@@ -110,6 +110,48 @@ def daily_metrics(staged: DataFrame) -> DataFrame:
     return add_labels(df)
 
 
+# Columns of the five indicator tables as projections of :func:`all_indicators`:
+# output name -> column of the wide table. Where an indicator table and the
+# metrics table define a name differently (the averages table's regime label,
+# the MACD table's unrounded means), the wide table keeps both under two names.
+INDICATOR_PROJECTIONS = {
+    "moving_averages": {c: {"MA_CROSS_SIGNAL": "MA_REGIME"}.get(c, c) for c in ind.AVERAGES_COLUMNS},
+    "rsi": {c: c for c in ind.RSI_COLUMNS},
+    "macd": {c: {"EMA_12": "MACD_EMA_12", "EMA_26": "MACD_EMA_26"}.get(c, c) for c in ind.MACD_COLUMNS},
+    "bollinger": {c: c for c in ind.BANDS_COLUMNS},
+    "daily_returns": {c: c for c in ind.RETURNS_COLUMNS},
+    "mart": {c: c for c in MART_COLUMNS},
+}
+
+
+def all_indicators(staged: DataFrame) -> DataFrame:
+    """Every indicator column of the five indicator tables and of the metrics
+    table, in one window plan over staged bars.
+
+    Same frames and rounding as the single tables, so each projection in
+    :data:`INDICATOR_PROJECTIONS` equals the table built on its own. Storing
+    this once and projecting it replaces six window passes by one.
+    """
+    df = ind.moving_averages(staged)
+    df = ind.fast_slow_averages(df, places=None).withColumnsRenamed(
+        {"EMA_12": "MACD_EMA_12", "EMA_26": "MACD_EMA_26"}
+    )
+    df = ind.fast_slow_averages(df)
+    df = ind.price_vs_average(df)
+    df = ind.average_regime(df).withColumnRenamed("MA_CROSS_SIGNAL", "MA_REGIME")
+    df = ind.average_crossovers(df)
+    df = ind.rsi(df)
+    df = ind.bollinger_bands(df)
+    df = ind.macd(df)
+    df = ind.daily_returns(df)
+    return df.withColumns({"PRICE_TREND": price_trend(), "VOLATILITY_SIGNAL": volatility_signal()})
+
+
+def project_indicators(wide: DataFrame, name: str) -> DataFrame:
+    """One indicator table (or ``"mart"``) out of :func:`all_indicators`."""
+    return wide.select(*[F.col(src).alias(out) for out, src in INDICATOR_PROJECTIONS[name].items()])
+
+
 def join_indicators(
     staged: DataFrame,
     averages: DataFrame,

@@ -18,7 +18,7 @@ from barsmith.operators.metrics import TREND_LABELS
 from barsmith.operators.ordered import with_previous
 from barsmith.operators.watchlist import PLACEHOLDER_SYMBOLS, entry_symbols, watched_symbols
 from barsmith.plans.feed import LANDED_SQL, WATCH_PIECES_SQL, landed
-from barsmith.plans.indicators import build_indicator_tables, staged, write_mart
+from barsmith.plans.indicators import build_indicator_tables, staged
 from barsmith.plans.sqlparts import MART_CTES, RAW_BARS, STAGED, nan_null
 from barsmith.schemas import PRICE_COLUMNS
 from barsmith.session import run_dir, table_path
@@ -285,8 +285,8 @@ def price_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "quality_suite")
     raw = _raw(spark, tables_dir)
     stage = write_table(staged(spark, tables_dir), f"{folder}/staged")
-    tables = build_indicator_tables(stage, folder)
-    mart = write_mart(daily_metrics(stage), f"{folder}/mart")
+    tables = build_indicator_tables(stage, folder, include_mart=True)
+    mart = tables.pop("mart")
     checks = declared_checks(suite_relations(raw, stage, tables, mart))
     return run_suite(checks, f"{folder}/failures").select(*SUITE_COLUMNS)
 
@@ -345,3 +345,75 @@ b AS (SELECT SYMBOL, count(*) b_rows FROM clean GROUP BY SYMBOL)
 SELECT SYMBOL, a_rows, b_rows,
        CAST(CASE WHEN a_rows > b_rows THEN a_rows - b_rows WHEN a_rows = b_rows THEN 1 ELSE 0 END AS BIGINT) excess
 FROM a JOIN b USING (SYMBOL)"""
+
+
+def _suite_sql() -> str:
+    """The 33-row report of the declared checks, each relation a subquery."""
+    from barsmith.plans.indicators import (
+        BOLLINGER_TABLE_SQL,
+        DAILY_METRICS_MART_SQL,
+        DAILY_RETURNS_TABLE_SQL,
+        MACD_TABLE_SQL,
+        MOVING_AVERAGE_TABLE_SQL,
+        RSI_TABLE_SQL,
+    )
+    from barsmith.plans.sqlparts import FLAG, rnd
+
+    relations = f"""r_raw AS (SELECT SYMBOL, DATE, {nan_null('OPEN')} OPEN, {nan_null('CLOSE')} CLOSE,
+                         {nan_null('MIN')} MIN, {nan_null('MAX')} MAX, VOLUME FROM price_bars),
+r_staged AS (SELECT SYMBOL, DATE, CLOSE, DATA_QUALITY_FLAG,
+                    {rnd('(CLOSE - OPEN) / NULLIF(OPEN, 0) * 100', 2)} DAILY_CHANGE_PCT
+             FROM (SELECT *, {FLAG} DATA_QUALITY_FLAG FROM r_raw) WHERE DATA_QUALITY_FLAG = 'VALID'),
+r_returns AS ({DAILY_RETURNS_TABLE_SQL}),
+r_averages AS ({MOVING_AVERAGE_TABLE_SQL}),
+r_rsi AS ({RSI_TABLE_SQL}),
+r_macd AS ({MACD_TABLE_SQL}),
+r_bands AS ({BOLLINGER_TABLE_SQL}),
+r_mart AS ({DAILY_METRICS_MART_SQL})"""
+    parts = []
+
+    def add(rel, check, column, failures_sql):
+        parts.append(f"SELECT '{rel}' relation, '{check}' check_name, '{column}' column_name, "
+                     f"CAST(({failures_sql}) AS BIGINT) failures")
+
+    def not_null(rel, *cols):
+        for c in cols:
+            add(rel, "not_null", c, f"SELECT count(*) FROM r_{rel} WHERE {c} IS NULL")
+
+    def unique(rel):
+        add(rel, "unique", "SYMBOL,DATE",
+            f"SELECT count(*) FROM (SELECT SYMBOL, DATE FROM r_{rel} GROUP BY ALL HAVING count(*) > 1)")
+
+    def accepted(rel, col):
+        values = ", ".join(f"'{v}'" for v in ACCEPTED[(rel, col)])
+        add(rel, "accepted_values", col,
+            f"SELECT count(DISTINCT {col}) FROM r_{rel} WHERE {col} IS NOT NULL AND {col} NOT IN ({values})")
+
+    def expression(rel, col, expr):
+        add(rel, "expression", col, f"SELECT count(*) FROM r_{rel} WHERE NOT ({expr})")
+
+    not_null("raw", "SYMBOL", "DATE", "CLOSE")
+    unique("staged")
+    not_null("staged", "SYMBOL", "DATE", "CLOSE", "DATA_QUALITY_FLAG", "DAILY_CHANGE_PCT")
+    accepted("staged", "DATA_QUALITY_FLAG")
+    not_null("returns", "SYMBOL", "DATE")
+    expression("returns", "VOLATILITY_20D", "VOLATILITY_20D >= 0")
+    not_null("averages", "SYMBOL", "DATE")
+    accepted("averages", "MA_CROSS_SIGNAL")
+    not_null("rsi", "SYMBOL", "DATE")
+    expression("rsi", "RSI_14", "RSI_14 >= 0 AND RSI_14 <= 100")
+    accepted("rsi", "RSI_SIGNAL")
+    not_null("macd", "SYMBOL", "DATE")
+    accepted("macd", "MACD_SIGNAL")
+    not_null("bands", "SYMBOL", "DATE")
+    expression("bands", "BB_UPPER", "BB_UPPER > BB_MIDDLE")
+    expression("bands", "BB_LOWER", "BB_LOWER < BB_MIDDLE")
+    unique("mart")
+    not_null("mart", "SYMBOL", "DATE", "CLOSE", "PRICE_TREND")
+    accepted("mart", "PRICE_TREND")
+    body = "\nUNION ALL ".join(parts)
+    return f"""WITH {relations}
+SELECT *, CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END status FROM ({body})"""
+
+
+PRICE_QUALITY_SUITE_SQL = _suite_sql()

@@ -3,6 +3,8 @@ table and the datasets read from it."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import indicators as ind
@@ -11,10 +13,12 @@ from barsmith.operators.metrics import (
     MART_COLUMN_DESCRIPTIONS,
     MART_COLUMNS,
     MART_DESCRIPTION,
+    all_indicators,
     daily_metrics,
     indicator_series,
     join_indicators,
     latest_signals,
+    project_indicators,
 )
 from barsmith.plans.sqlparts import MART_CTES, SER, STAGED, dec, rnd, w
 from barsmith.session import run_dir, table_path
@@ -186,30 +190,53 @@ def daily_metrics_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAILY_METRICS_MART_SQL = f"WITH {MART_CTES} SELECT * FROM mart"
 
 
-def build_indicator_tables(staged_df: DataFrame, folder: str, skip_complete: bool = False) -> dict[str, DataFrame]:
-    """Write the five indicator tables in full below ``folder``; return them stored.
+INDICATOR_DESCRIPTIONS = {
+    "moving_averages": "Moving averages of close",
+    "rsi": "14-row RSI",
+    "macd": "MACD on simple means",
+    "bollinger": "20-row Bollinger bands",
+    "daily_returns": "Daily returns and volatility",
+}
+
+
+def build_indicator_tables(
+    staged_df: DataFrame, folder: str, skip_complete: bool = False, include_mart: bool = False
+) -> dict[str, DataFrame]:
+    """Write the five indicator tables in full below ``folder`` (and, with
+    ``include_mart``, the metrics table); return them stored.
 
-    With ``skip_complete`` a table already written completely is read back
-    instead of rebuilt (resuming a stopped job).
+    All indicator columns are computed in one window pass and stored once as
+    ``all_indicators``; each table is then a column projection of it, and the
+    projections are written concurrently. With ``skip_complete`` a table
+    already written completely is read back instead of rebuilt (resuming a
+    stopped job).
     """
     from barsmith.sources.sinks import is_complete
 
     spark = staged_df.sparkSession
-    tables = {
-        "moving_averages": (ind.averages_table, "Moving averages of close"),
-        "rsi": (ind.rsi_table, "14-row RSI"),
-        "macd": (ind.macd_table, "MACD on simple means"),
-        "bollinger": (ind.bands_table, "20-row Bollinger bands"),
-        "daily_returns": (ind.returns_table, "Daily returns and volatility"),
-    }
-    out = {}
-    for name, (build, description) in tables.items():
+
+    def done(path: str) -> bool:
+        return skip_complete and is_complete(spark, path)
+
+    wide_path = f"{folder}/all_indicators"
+    if done(wide_path):
+        wide = spark.read.parquet(wide_path)
+    else:
+        wide = write_table(all_indicators(staged_df), wide_path, "Every indicator column, one window pass")
+
+    def build(name: str) -> DataFrame:
         path = f"{folder}/{name}"
-        if skip_complete and is_complete(spark, path):
-            out[name] = spark.read.parquet(path)
-        else:
-            out[name] = write_table(build(staged_df), path, description)
-    return out
+        if name == "mart":
+            if done(path):
+                return spark.read.parquet(path).select(*MART_COLUMNS)
+            return write_mart(project_indicators(wide, "mart"), path)
+        if done(path):
+            return spark.read.parquet(path)
+        return write_table(project_indicators(wide, name), path, INDICATOR_DESCRIPTIONS[name])
+
+    names = list(INDICATOR_DESCRIPTIONS) + (["mart"] if include_mart else [])
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return dict(zip(names, pool.map(build, names)))
 
 
 def mart_from_indicator_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
