@@ -241,7 +241,7 @@ def checked_staged(raw: DataFrame) -> DataFrame:
     ).select(*STAGED_COLUMNS)
 
 
-def run_suite(checks: list[qc.Check], folder: str, parallelism: int = 8) -> DataFrame:
+def run_suite(checks: list[qc.Check], folder: str, parallelism: int = 16) -> DataFrame:
     """Store each check's failing rows in a table of its own, then report.
 
     The writes are independent jobs and run concurrently; the report then

@@ -55,12 +55,19 @@ def load_batch(stored: DataFrame, rows: DataFrame, out_dir: str) -> dict[str, Da
     """
     from barsmith.plans.jobs import step
 
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = stored.sparkSession
-    quarantine = step(spark, f"{out_dir}/quarantine", lambda: fd.rejected_rows(rows), "Rejected landed rows")
-    counts = step(spark, f"{out_dir}/load_counts", lambda: fd.load_counts(rows),
-                  "Rows read, dropped and applied per file")
-    bars = step(spark, f"{out_dir}/bars", lambda: fd.upsert_bars(stored, fd.clean_rows(rows)), "Daily price bars")
-    return {"bars": bars, "quarantine": quarantine, "load_counts": counts}
+    steps = {
+        "quarantine": (lambda: fd.rejected_rows(rows), "Rejected landed rows"),
+        "load_counts": (lambda: fd.load_counts(rows), "Rows read, dropped and applied per file"),
+        "bars": (lambda: fd.upsert_bars(stored, fd.clean_rows(rows)), "Daily price bars"),
+    }
+    # The three outputs are independent jobs over the same inputs: run them together.
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step, spark, f"{out_dir}/{name}", build, text)
+                   for name, (build, text) in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def load_bars(
