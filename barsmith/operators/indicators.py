@@ -77,6 +77,14 @@ def price_vs_average(df: DataFrame, period: int = 20) -> DataFrame:
 MEAN_EQUALITY_TOLERANCE = 1e-12
 
 
+def regime_label(fast_mean: Column, slow_mean: Column) -> Column:
+    """GOLDEN_CROSS when the unrounded fast mean is above the slow one,
+    DEATH_CROSS when below, else NEUTRAL (also within summation noise)."""
+    gap = fast_mean - slow_mean
+    tol = F.abs(slow_mean) * F.lit(MEAN_EQUALITY_TOLERANCE)
+    return F.when(gap > tol, F.lit("GOLDEN_CROSS")).when(gap < -tol, F.lit("DEATH_CROSS")).otherwise(F.lit("NEUTRAL"))
+
+
 def average_regime(df: DataFrame, fast: int = 5, slow: int = 50) -> DataFrame:
     """MA_CROSS_SIGNAL as a state on the unrounded means.
 
@@ -84,13 +92,7 @@ def average_regime(df: DataFrame, fast: int = 5, slow: int = 50) -> DataFrame:
     below, else NEUTRAL (always so while both frames cover the same rows, and
     on a flat series, whatever the summation noise).
     """
-    f, s = sma("CLOSE", fast), sma("CLOSE", slow)
-    gap = f - s
-    tol = F.abs(s) * F.lit(MEAN_EQUALITY_TOLERANCE)
-    return df.withColumn(
-        "MA_CROSS_SIGNAL",
-        F.when(gap > tol, F.lit("GOLDEN_CROSS")).when(gap < -tol, F.lit("DEATH_CROSS")).otherwise(F.lit("NEUTRAL")),
-    )
+    return df.withColumn("MA_CROSS_SIGNAL", regime_label(sma("CLOSE", fast), sma("CLOSE", slow)))
 
 
 def cross_event(fast: str, slow: str) -> tuple[Column, Column]:
@@ -101,8 +103,8 @@ def cross_event(fast: str, slow: str) -> tuple[Column, Column]:
     return golden, death
 
 
-def average_crossovers(df: DataFrame, pairs=((5, 20), (20, 50))) -> DataFrame:
-    """MA_CROSS_SIGNAL as an event on the rounded means.
+def crossover_label(pairs=((5, 20), (20, 50))) -> Column:
+    """Crossover event of the rounded means ``MA_<fast>`` and ``MA_<slow>``.
 
     Checked in order: golden then death cross of each pair; else NO_CROSS. A
     NULL comparison (the first row) falls through.
@@ -113,25 +115,33 @@ def average_crossovers(df: DataFrame, pairs=((5, 20), (20, 50))) -> DataFrame:
         for cond, name in ((golden, "GOLDEN"), (death, "DEATH")):
             text = F.lit(f"{name}_CROSS_{fast}_{slow}")
             label = F.when(cond, text) if label is None else label.when(cond, text)
-    return df.withColumn("MA_CROSS_SIGNAL", label.otherwise(F.lit("NO_CROSS")))
+    return label.otherwise(F.lit("NO_CROSS"))
+
+
+def average_crossovers(df: DataFrame, pairs=((5, 20), (20, 50))) -> DataFrame:
+    """MA_CROSS_SIGNAL as an event on the rounded means (see :func:`crossover_label`)."""
+    return df.withColumn("MA_CROSS_SIGNAL", crossover_label(pairs))
 
 
 # --- RSI -------------------------------------------------------------------
 
 
+def gain_loss(change: Column) -> dict:
+    """``_gain`` = the change if positive, ``_loss`` = minus the change if
+    negative, else 0 (also on a first row, where the change is NULL)."""
+    return {
+        "_gain": F.when(change > 0, change).otherwise(F.lit(0.0)),
+        "_loss": F.when(change < 0, -change).otherwise(F.lit(0.0)),
+    }
+
+
 def average_gain_loss(df: DataFrame, period: int = 14) -> DataFrame:
     """AVG_GAIN_n, AVG_LOSS_n: unrounded means of the day's gain and loss.
 
     d = close - previous close; gain = d if positive, loss = -d if negative,
     else 0, also on a first row.
     """
-    d = F.col("CLOSE") - prev("CLOSE")
-    df = df.withColumns(
-        {
-            "_gain": F.when(d > 0, d).otherwise(F.lit(0.0)),
-            "_loss": F.when(d < 0, -d).otherwise(F.lit(0.0)),
-        }
-    )
+    df = df.withColumns(gain_loss(F.col("CLOSE") - prev("CLOSE")))
     return df.withColumns(
         {f"AVG_GAIN_{period}": sma("_gain", period), f"AVG_LOSS_{period}": sma("_loss", period)}
     ).drop("_gain", "_loss")
@@ -196,6 +206,25 @@ def macd_signal(df: DataFrame) -> DataFrame:
 # --- Bollinger bands -------------------------------------------------------
 
 
+def band_columns(mid: Column, sd: Column, close: Column, k: float = 2, squeeze_threshold: float = 0.10) -> dict:
+    """BB_UPPER, BB_LOWER, BB_WIDTH_PCT, BB_PERCENT_B, BB_SIGNAL and BB_SQUEEZE
+    from the rounded middle band and rounded sample deviation."""
+    hi, lo = mid + F.lit(k) * sd, mid - F.lit(k) * sd
+    width = hi - lo
+    return {
+        "BB_UPPER": rnd(hi, 4),
+        "BB_LOWER": rnd(lo, 4),
+        "BB_WIDTH_PCT": rnd(safe_ratio(width, mid) * 100, 4),
+        "BB_PERCENT_B": rnd(safe_ratio(close - lo, width) * 100, 4),
+        "BB_SIGNAL": F.when(close > hi, F.lit("ABOVE_UPPER_BAND"))
+        .when(close < lo, F.lit("BELOW_LOWER_BAND"))
+        .when(close > mid, F.lit("ABOVE_MIDDLE"))
+        .when(close < mid, F.lit("BELOW_MIDDLE"))
+        .otherwise(F.lit("AT_MIDDLE")),
+        "BB_SQUEEZE": F.coalesce(safe_ratio(width, mid) < squeeze_threshold, F.lit(False)),
+    }
+
+
 def bollinger_bands(df: DataFrame, period: int = 20, k: float = 2, squeeze_threshold: float = 0.10) -> DataFrame:
     """BB_MIDDLE, BB_STDDEV, BB_UPPER, BB_LOWER, BB_WIDTH_PCT, BB_PERCENT_B,
     BB_SIGNAL and BB_SQUEEZE.
@@ -209,28 +238,28 @@ def bollinger_bands(df: DataFrame, period: int = 20, k: float = 2, squeeze_thres
             "BB_STDDEV": rnd(F.stddev_samp("CLOSE").over(last(period)), 4),
         }
     )
-    mid, sd, close = F.col("BB_MIDDLE"), F.col("BB_STDDEV"), F.col("CLOSE")
-    hi, lo = mid + F.lit(k) * sd, mid - F.lit(k) * sd
-    width = hi - lo
-    return df.withColumns(
-        {
-            "BB_UPPER": rnd(hi, 4),
-            "BB_LOWER": rnd(lo, 4),
-            "BB_WIDTH_PCT": rnd(safe_ratio(width, mid) * 100, 4),
-            "BB_PERCENT_B": rnd(safe_ratio(close - lo, width) * 100, 4),
-            "BB_SIGNAL": F.when(close > hi, F.lit("ABOVE_UPPER_BAND"))
-            .when(close < lo, F.lit("BELOW_LOWER_BAND"))
-            .when(close > mid, F.lit("ABOVE_MIDDLE"))
-            .when(close < mid, F.lit("BELOW_MIDDLE"))
-            .otherwise(F.lit("AT_MIDDLE")),
-            "BB_SQUEEZE": F.coalesce(safe_ratio(width, mid) < squeeze_threshold, F.lit(False)),
-        }
-    )
+    return df.withColumns(band_columns(F.col("BB_MIDDLE"), F.col("BB_STDDEV"), F.col("CLOSE"), k, squeeze_threshold))
 
 
 # --- returns ---------------------------------------------------------------
 
 
+def first_close() -> Column:
+    """The symbol's first staged close, on every row."""
+    return F.first("CLOSE").over(series().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def return_columns(prev_close: Column, ret: Column, first: Column) -> dict:
+    """ADJ_DAILY_RETURN_PCT, LOG_RETURN and CUMULATIVE_RETURN_PCT from the
+    previous close, the simple return and the first close."""
+    ratio = safe_ratio(F.col("CLOSE"), prev_close)
+    return {
+        "ADJ_DAILY_RETURN_PCT": rnd(ret * 100, 4),
+        "LOG_RETURN": F.when(ratio > 0, F.ln(ratio)),
+        "CUMULATIVE_RETURN_PCT": rnd((safe_ratio(F.col("CLOSE"), first) - 1) * 100, 4),
+    }
+
+
 def daily_returns(df: DataFrame, volatility_period: int = 20) -> DataFrame:
     """PREV_ADJ_CLOSE, ADJ_DAILY_CHANGE, ADJ_DAILY_RETURN_PCT, LOG_RETURN,
     VOLATILITY_20D and CUMULATIVE_RETURN_PCT.
@@ -244,16 +273,12 @@ def daily_returns(df: DataFrame, volatility_period: int = 20) -> DataFrame:
     df = df.withColumn("PREV_ADJ_CLOSE", prev("CLOSE"))
     df = df.withColumn("ADJ_DAILY_CHANGE", F.col("CLOSE") - F.col("PREV_ADJ_CLOSE"))
     df = df.withColumn("_ret", safe_ratio(F.col("ADJ_DAILY_CHANGE"), F.col("PREV_ADJ_CLOSE")))
-    ratio = safe_ratio(F.col("CLOSE"), F.col("PREV_ADJ_CLOSE"))
-    first_close = F.first("CLOSE").over(series().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return df.withColumns(
         {
-            "ADJ_DAILY_RETURN_PCT": rnd(F.col("_ret") * 100, 4),
-            "LOG_RETURN": F.when(ratio > 0, F.ln(ratio)),
+            **return_columns(F.col("PREV_ADJ_CLOSE"), F.col("_ret"), first_close()),
             f"VOLATILITY_{volatility_period}D": rnd(
                 F.stddev_samp("_ret").over(last(volatility_period)) * 100, 4
             ),
-            "CUMULATIVE_RETURN_PCT": rnd((safe_ratio(F.col("CLOSE"), first_close) - 1) * 100, 4),
         }
     ).drop("_ret")
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions.columns import round_half_away as rnd
+from barsmith.functions.columns import safe_ratio
 from barsmith.operators import indicators as ind
 
 MART_COLUMNS = [
@@ -100,14 +102,10 @@ def daily_metrics(staged: DataFrame) -> DataFrame:
 
     The EMA columns are the rounded simple means; MA_CROSS_SIGNAL is the
     crossover event on the rounded means (not the averages table's regime).
+    A projection of :func:`all_indicators`; the windows it does not need are
+    pruned by the optimizer.
     """
-    df = ind.moving_averages(staged)
-    df = ind.fast_slow_averages(df)
-    df = ind.average_crossovers(df)
-    df = ind.rsi(df)
-    df = ind.bollinger_bands(df)
-    df = ind.macd(df)
-    return add_labels(df)
+    return all_indicators(staged).select(*MART_COLUMNS)
 
 
 # Columns of the five indicator tables as projections of :func:`all_indicators`:
@@ -128,23 +126,71 @@ def all_indicators(staged: DataFrame) -> DataFrame:
     """Every indicator column of the five indicator tables and of the metrics
     table, in one window plan over staged bars.
 
+    The columns are grouped by how many window steps they depend on, so the
+    plan holds three ``Window`` operators over one exchange and one sort:
+
+    1. means, deviations and the previous close over CLOSE;
+    2. means and lags over the results of step 1 (RSI gain and loss means,
+       the MACD signal line, return volatility, the crossover event);
+    3. lags of the MACD line and signal line (the MACD label).
+
     Same frames and rounding as the single tables, so each projection in
-    :data:`INDICATOR_PROJECTIONS` equals the table built on its own. Storing
-    this once and projecting it replaces six window passes by one.
+    :data:`INDICATOR_PROJECTIONS` equals the table built on its own; unused
+    windows are pruned from a projection's plan.
     """
-    df = ind.moving_averages(staged)
-    df = ind.fast_slow_averages(df, places=None).withColumnsRenamed(
-        {"EMA_12": "MACD_EMA_12", "EMA_26": "MACD_EMA_26"}
+    sma, close = ind.sma, F.col("CLOSE")
+    s5, s20, s50 = sma("CLOSE", 5), sma("CLOSE", 20), sma("CLOSE", 50)
+    s12, s26 = sma("CLOSE", 12), sma("CLOSE", 26)
+    df = staged.withColumns(
+        {
+            "MA_5": rnd(s5, 4),
+            "MA_20": rnd(s20, 4),
+            "MA_50": rnd(s50, 4),
+            "EMA_12": rnd(s12, 4),
+            "EMA_26": rnd(s26, 4),
+            "MACD_EMA_12": s12,
+            "MACD_EMA_26": s26,
+            "PRICE_VS_MA20_PCT": rnd((safe_ratio(close, s20) - 1) * 100, 4),
+            "MA_REGIME": ind.regime_label(s5, s50),
+            "BB_MIDDLE": rnd(s20, 4),
+            "BB_STDDEV": rnd(F.stddev_samp("CLOSE").over(ind.last(20)), 4),
+            "MACD_LINE": rnd(s12 - s26, 4),
+            "PREV_ADJ_CLOSE": ind.prev("CLOSE"),
+            "_first_close": ind.first_close(),
+        }
+    )
+    change = close - F.col("PREV_ADJ_CLOSE")
+    df = df.withColumns(
+        {
+            "ADJ_DAILY_CHANGE": change,
+            "_ret": safe_ratio(change, F.col("PREV_ADJ_CLOSE")),
+            **ind.gain_loss(change),
+        }
+    )
+    df = df.withColumns(
+        {
+            "AVG_GAIN_14": sma("_gain", 14),
+            "AVG_LOSS_14": sma("_loss", 14),
+            "SIGNAL_LINE": rnd(sma("MACD_LINE", 9), 4),
+            "VOLATILITY_20D": rnd(F.stddev_samp("_ret").over(ind.last(20)) * 100, 4),
+            "MA_CROSS_SIGNAL": ind.crossover_label(),
+        }
+    )
+    rs, rsi_value = ind.rsi_value(F.col("AVG_GAIN_14"), F.col("AVG_LOSS_14"))
+    df = df.withColumns(
+        {
+            "RELATIVE_STRENGTH": rnd(rs, 4),
+            "RSI_14": rnd(rsi_value, 4),
+            "RSI_SIGNAL": ind.rsi_label(rsi_value),
+            **ind.band_columns(F.col("BB_MIDDLE"), F.col("BB_STDDEV"), close),
+            "MACD_HISTOGRAM": rnd(F.col("MACD_LINE") - F.col("SIGNAL_LINE"), 4),
+            **ind.return_columns(F.col("PREV_ADJ_CLOSE"), F.col("_ret"), F.col("_first_close")),
+        }
+    )
+    df = ind.macd_signal(df)
+    return df.withColumns({"PRICE_TREND": price_trend(), "VOLATILITY_SIGNAL": volatility_signal()}).drop(
+        "_first_close", "_ret", "_gain", "_loss"
     )
-    df = ind.fast_slow_averages(df)
-    df = ind.price_vs_average(df)
-    df = ind.average_regime(df).withColumnRenamed("MA_CROSS_SIGNAL", "MA_REGIME")
-    df = ind.average_crossovers(df)
-    df = ind.rsi(df)
-    df = ind.bollinger_bands(df)
-    df = ind.macd(df)
-    df = ind.daily_returns(df)
-    return df.withColumns({"PRICE_TREND": price_trend(), "VOLATILITY_SIGNAL": volatility_signal()})
 
 
 def project_indicators(wide: DataFrame, name: str) -> DataFrame:
