@@ -417,3 +417,21 @@ SELECT *, CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END status FROM ({body}
 
 
 PRICE_QUALITY_SUITE_SQL = _suite_sql()
+
+
+def _feed_report_sql() -> str:
+    counts = [
+        *[(f"not_null_{c}", f"SELECT count(*) FROM bar_feed WHERE {c} IS NULL OR isnan({c})")
+          for c in ("Open", "Close", "Volume")],
+        ("symbol_length", "SELECT count(*) FROM bar_feed "
+                          f"WHERE length(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) > {fd.MAX_SYMBOL_LENGTH}"),
+        ("line_sequence", f"SELECT count(*) FROM ({CHECK_FEED_LINE_SEQUENCE_SQL})"),
+        ("symbols_watched", f"SELECT count(*) FROM ({CHECK_FEED_SYMBOLS_WATCHED_SQL})"),
+        ("volume_share", f"SELECT count(*) FROM ({CHECK_VOLUME_SHARE_SQL})"),
+    ]
+    body = "\nUNION ALL ".join(f"SELECT '{name}' check_name, CAST(({sql}) AS BIGINT) failures" for name, sql in counts)
+    return f"""SELECT check_name, failures, failures > {FEED_WARN_AFTER} warn, failures > {FEED_ERROR_AFTER} error
+FROM ({body})"""
+
+
+FEED_QUALITY_REPORT_SQL = _feed_report_sql()

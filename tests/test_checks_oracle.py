@@ -20,6 +20,7 @@ CASES = [
     ("check_feed_line_sequence", q.check_feed_line_sequence, q.CHECK_FEED_LINE_SEQUENCE_SQL, ["batch_id", "line_no"]),
     ("check_feed_symbols_watched", q.check_feed_symbols_watched, q.CHECK_FEED_SYMBOLS_WATCHED_SQL, ["symbol"]),
     ("check_window_fewer_rows", q.check_window_fewer_rows, q.CHECK_WINDOW_FEWER_ROWS_SQL, ["SYMBOL"]),
+    ("feed_quality_report", q.feed_quality_report, q.FEED_QUALITY_REPORT_SQL, ["check_name"]),
 ]
 
 
