@@ -11,7 +11,7 @@ from barsmith.plans.sqlparts import nan_null
 from barsmith.session import run_dir, table_path
 from barsmith.sources import read_bars, read_landed_files, read_watch_entries, write_table
 
-# Reference day and length of the request window for the look-back view.
+# As-of day and length of the request window for the look-back view.
 LOOKBACK_AS_OF = "2026-10-30"
 LOOKBACK_DAYS = 180
 

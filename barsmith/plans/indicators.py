@@ -27,7 +27,7 @@ from barsmith.sources import publish_view, read_bars, write_table
 # View name under which staged bars are published.
 STAGED_VIEW = "staged_bars"
 
-# Date range and reference day of the dashboard datasets.
+# Date range and as-of day of the dashboard datasets.
 CHART_START = "2026-05-01"
 CHART_END = "2026-10-30"
 SIGNALS_AS_OF = "2026-10-30"
@@ -262,7 +262,7 @@ def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_signals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each symbol's newest metrics row with its labels, as of the reference day."""
+    """Each symbol's newest metrics row with its labels, as of the as-of day."""
     return latest_signals(_mart(spark, tables_dir), SIGNALS_AS_OF)
 
 

@@ -1,7 +1,7 @@
 """Fixed schemas of the stored and landed tables.
 
 Column names of the bar table are upper case, with the day's low and high
-named ``MIN`` and ``MAX``; they are the output contract of every derived table.
+named ``MIN`` and ``MAX``; they are the output schema of every derived table.
 """
 
 from pyspark.sql import types as T
