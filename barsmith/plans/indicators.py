@@ -262,7 +262,7 @@ def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_signals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each symbol's newest metrics row with its labels, as of the as-of day."""
+    """Each symbol's newest metrics row with its labels, not after the as-of day."""
     return latest_signals(_mart(spark, tables_dir), SIGNALS_AS_OF)
 
 
