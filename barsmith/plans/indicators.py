@@ -42,15 +42,24 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Number of symbol buckets the stored metrics table is partitioned into, so an
-# incremental refresh rewrites only the buckets of changed symbols.
+# incremental refresh rewrites only the buckets of changed symbols. Keep it a
+# multiple or a divisor of the shuffle partition count (see symbol_bucket).
 MART_BUCKETS = 64
 BUCKET_COLUMN = "SYMBOL_BUCKET"
 
 
 def symbol_bucket(buckets: int = MART_BUCKETS):
+    """Bucket of a symbol: Spark's own hash-partition number of ``SYMBOL``.
+
+    The metrics are computed after an exchange hash-partitioned on SYMBOL, and
+    ``pmod(hash(SYMBOL), n)`` is the partition a row goes to there. When the
+    bucket count and the partition count divide one another, every bucket is
+    produced by one task, so a write makes about one file per bucket or per
+    task instead of one per (task, bucket) pair.
+    """
     from pyspark.sql import functions as F
 
-    return F.pmod(F.xxhash64("SYMBOL"), F.lit(buckets)).cast("int")
+    return F.pmod(F.hash("SYMBOL"), F.lit(buckets)).cast("int")
 
 
 def write_mart(mart: DataFrame, path: str, buckets: int = MART_BUCKETS) -> DataFrame:
