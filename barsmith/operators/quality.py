@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import strip_blanks
-from barsmith.operators.ordered import with_previous
+from barsmith.operators.ordered import range_chunks, with_next, with_previous
 
 
 def _pre(df: DataFrame, where) -> DataFrame:
@@ -134,6 +134,8 @@ def check_sequential(df: DataFrame, column: str, interval: int = 1, datepart: st
     splits very large groups so no group is gathered in one task.
     """
     rows = _pre(df, where)
+    if split_by is None and not group_by:
+        split_by = range_chunks(rows, column)
     prev = with_previous(rows, list(group_by), [column], [column], prefix="previous_", split_by=split_by)
     p = F.col(f"previous_{column}")
     expected = p + F.lit(interval) if datepart is None else F.timestamp_add(datepart.upper(), F.lit(interval), p)
@@ -230,25 +232,27 @@ def check_cardinality(df: DataFrame, column: str, to: DataFrame, field: str,
 
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by: Sequence[str] = (),
                            gaps: str = "allowed", zero_length_range_allowed: bool = False,
-                           order_tiebreak: Sequence[str] = ()) -> DataFrame:
+                           order_tiebreak: Sequence[str] = (), split_by: Column | None = None) -> DataFrame:
     """Ranges that invert or overlap the next range of their partition.
 
     ``lower < upper`` must hold (``<=`` with zero-length ranges allowed), and
     the upper bound against the next lower bound must follow ``gaps``:
     ``allowed`` <=, ``not_allowed`` =, ``required`` <. The last range is
     exempt from the second rule; NULL bounds fail. Ranges are ordered by
-    (lower, upper) and ``order_tiebreak``.
+    (lower, upper) and ``order_tiebreak``. Without partitions the ranges are
+    split into chunks by value range of ``lower`` (or by ``split_by``), so no
+    task holds them all.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*partition_by).orderBy(lower, upper, *order_tiebreak)
-    nxt = F.lead(lower).over(w)
     lo, hi = F.col(lower), F.col(upper)
-    lower_ok = F.coalesce((lo <= hi) if zero_length_range_allowed else (lo < hi), F.lit(False))
     rule = {"allowed": hi <= F.col("_next"), "not_allowed": hi == F.col("_next"), "required": hi < F.col("_next")}
     if gaps not in rule:
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
-    out = df.withColumn("_next", nxt)
+    if split_by is None and not partition_by:
+        split_by = range_chunks(df, lower)
+    order = [lower, upper, *order_tiebreak]
+    out = with_next(df, list(partition_by), order, [lower], prefix="_n_", split_by=split_by)
+    out = out.withColumnRenamed(f"_n_{lower}", "_next")
+    lower_ok = F.coalesce((lo <= hi) if zero_length_range_allowed else (lo < hi), F.lit(False))
     next_ok = F.when(F.col("_next").isNull(), F.lit(True)).otherwise(F.coalesce(rule[gaps], F.lit(False)))
     return (
         out.withColumns({"lower_ok": lower_ok, "next_ok": next_ok})
