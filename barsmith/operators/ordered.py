@@ -60,10 +60,10 @@ def _neighbour(df, partition_by, order_by, columns, prefix, split_by, following:
     chunk_keys = partition_by + [chunk]
     rows = df.withColumn(chunk, split_by)
     w = Window.partitionBy(*chunk_keys).orderBy(*order_by)
-    # The row at the chunk's edge whose neighbour lies in the adjacent chunk.
-    edge_order = [F.col(c).desc() for c in order_by] if following else [F.col(c).asc() for c in order_by]
-    edge = F.row_number().over(Window.partitionBy(*chunk_keys).orderBy(*edge_order)) == 1
-    local = rows.withColumns({prefix + c: look(c).over(w) for c in columns}).withColumn("_edge", edge)
+    # The row at the chunk's edge, whose neighbour lies in the adjacent chunk:
+    # the one row with no neighbour inside the chunk (same window, no new sort).
+    edge = look(F.lit(1)).over(w).isNull()
+    local = rows.withColumns({**{prefix + c: look(c).over(w) for c in columns}, "_edge": edge})
     # One summary row per chunk (its first or last row in order), then the
     # adjacent chunk's summary by a window over the (few) chunks of each group.
     carried = order_by + [c for c in columns if c not in order_by]
