@@ -72,3 +72,32 @@ def test_ungrouped_sequential_equals_one_window(spark):
     )
     assert want.count() > 0
     _same(got, want)
+
+
+def test_ungrouped_ranges_over_timestamps(spark):
+    import datetime as dt
+
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 8, 3, 23, 30)
+    rows = []
+    t = base
+    for i in range(2000):
+        step = dt.timedelta(hours=rnd.choice([24, 24, 24, 12, 48]))
+        end = None if rnd.random() < 0.02 else t + step + dt.timedelta(hours=rnd.choice([0, 0, 0, 6, -30]))
+        rows.append((i, t, end))
+        t = t + step
+    df = spark.createDataFrame(rows, "id int, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = qc.check_exclusive_ranges(df, "valid_from", "valid_to", order_tiebreak=["id"])
+    w = Window.orderBy("valid_from", "valid_to", "id")
+    want = (
+        df.withColumn("_n", F.lead("valid_from").over(w))
+        .withColumns({
+            "lower_ok": F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(False)),
+            "next_ok": F.when(F.col("_n").isNull(), True).otherwise(
+                F.coalesce(F.col("valid_to") <= F.col("_n"), F.lit(False))),
+        })
+        .filter(~F.col("lower_ok") | ~F.col("next_ok"))
+        .drop("_n")
+    )
+    assert want.count() > 0
+    _same(got, want)
