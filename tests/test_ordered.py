@@ -101,3 +101,19 @@ def test_ungrouped_ranges_over_timestamps(spark):
     )
     assert want.count() > 0
     _same(got, want)
+
+
+def test_ungrouped_sequential_dates(spark):
+    import datetime as dt
+
+    rnd = random.Random(13)
+    days = sorted({dt.date(2020, 1, 1) + dt.timedelta(days=rnd.randrange(3000)) for _ in range(2500)})
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = qc.check_sequential(df, "d", datepart="day")
+    w = Window.orderBy("d")
+    want = df.withColumn("previous_d", F.lag("d").over(w)).filter(
+        F.col("previous_d").isNotNull() & (F.col("d") != F.date_add("previous_d", 1))
+    )
+    assert want.count() > 0
+    assert got.count() == want.count()
+    assert sorted(r.d for r in got.select("d").collect()) == sorted(r.d for r in want.select("d").collect())
