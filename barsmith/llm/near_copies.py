@@ -7,15 +7,18 @@ their first shingles (the prefix), so only documents that do are compared:
 1. Words are counted, and shingles sorted by their rarest word. A shingle with a
    word that occurs once is nobody else's and leaves the prefix.
 2. Documents whose prefix holds a shingle of another document are candidates.
-   Among them shingles are counted anew, which gives shorter, sharper prefixes.
-3. Candidates of the same size with the same prefix form a group. Each group's
+   Among them shingles are counted anew, which gives sharper prefixes and leaves
+   few documents whose whole sets are needed.
+3. Documents of the same size with the same prefix form a group. Each group's
    members, and the groups that share a prefix shingle, are first compared with
    one member only. This joins large groups of copies without all their pairs.
 4. Groups that still lie in different components and whose sizes and prefix
    places allow a link are expanded, and all these members are compared.
 
-Counts are kept in hashed tables of fixed size. Too small a table makes shingles
-look more frequent than they are, which costs time but never a link.
+Texts are read anew for every count, as their sets are larger than they are.
+Counts are kept in hashed tables that are sent to every task. They grow with the
+number of documents up to a limit. Too small a table makes shingles look more
+frequent than they are, which costs time but never a link.
 """
 
 from __future__ import annotations
@@ -33,8 +36,14 @@ from barsmith.llm.shingles import hash_words, shingle_sets, slots_of
 from barsmith.llm.tokens import text_slices
 from barsmith.session import run_dir, table_path
 
-#: Sizes of the hashed tables: a byte per slot for counts, a bit for membership.
-WORD_SLOTS, SHINGLE_SLOTS, MEMBER_BITS = 1 << 24, 1 << 26, 1 << 28
+#: Text of one slice; hashing takes some fifty times as much memory.
+HASHED_BYTES = 2 << 20
+#: Slots for counts (a byte each) and bits for membership, for up to SCALE_DOCS
+#: documents. For more they double until they are LARGEST_SCALE times as many.
+WORD_SLOTS, SHINGLE_SLOTS, MEMBER_BITS = 1 << 24, 1 << 25, 1 << 27
+SCALE_DOCS, LARGEST_SCALE = 500_000, 16
+#: Slots whose counts travel together, as two bytes for each occurrence.
+BLOCK = 1 << 14
 HASH = np.uint64((1 << 56) - 1)
 
 
@@ -47,53 +56,83 @@ def _prefix_length(n: int) -> int:
     return n - (4 * n + 4) // 5 + 1 if n else 0
 
 
-def _levels(counts: DataFrame, slots: int) -> np.ndarray:
-    """Rounded-down binary logarithm of the count in every slot; zero for one.
+def _word_levels(docs: DataFrame, slots: int) -> np.ndarray:
+    """Binary logarithm, rounded down, of the words counted in every slot; zero for one."""
 
-    ``counts`` has rows ``(slot, n)``. Eight slots come to the driver as one number."""
-    level = F.least(F.floor(F.log2(F.sum("n"))), F.lit(63)).cast("long")
-    eight = counts.groupBy("slot").agg(level.alias("level")).where("level > 0").groupBy(F.shiftright("slot", 3).alias("place")).agg(
-        F.sum(F.expr("shiftleft(level, 8 * (slot & 7))")).alias("packed")
-    )
-    rows = eight.toArrow()
+    def count(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        slot, n = np.unique(slots_of(hash_words(texts)[0], slots), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(n)], names=["slot", "n"])
+
+    level = F.floor(F.log2(F.sum("n"))).cast("long")
+    levels = _map_texts(docs, count, "slot int, n long").groupBy("slot").agg(level.alias("level")).where("level > 0")
+    # Eight slots come to the driver as one number.
+    rows = levels.groupBy(F.shiftright("slot", 3).alias("place")).agg(F.sum(F.expr("shiftleft(level, 8 * (slot & 7))")).alias("packed")).toArrow()
     packed = np.zeros(slots // 8, "<i8")
     packed[rows["place"].to_numpy()] = rows["packed"].to_numpy()
     return packed.view(np.uint8)
 
 
-def _members(tokens: DataFrame) -> np.ndarray:
-    """Table of bits that has two bits set for each ``token``."""
-    bit = F.explode(F.array(F.expr(f"token & {MEMBER_BITS - 1}"), F.expr(f"shiftright(token, 28) & {MEMBER_BITS - 1}")))
+def _shingle_levels(docs: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarray]], slots: int) -> np.ndarray:
+    """The same for the shingles in the sets that ``sets_of`` gives for texts."""
+
+    def deal(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        slot = np.sort(slots_of(np.concatenate([np.zeros(0, np.uint64), *sets_of(texts)]), slots))
+        blocks, firsts = np.unique(slot // BLOCK, return_index=True)
+        inside = np.split((slot % BLOCK).astype("<u2"), firsts[1:])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(blocks.astype(np.int32)), pa.array([part.tobytes() for part in inside[: len(blocks)]], pa.binary())], names=["block", "inside"]
+        )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, inside in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts.setdefault(block, np.zeros(BLOCK, np.int32))
+                counts[block] += np.bincount(np.frombuffer(inside, "<u2"), minlength=BLOCK).astype(np.int32)
+        levels = [np.log2(np.maximum(n, 1)).astype(np.uint8).tobytes() for n in counts.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int32()), pa.array(levels, pa.binary())], names=["block", "levels"])
+
+    rows = _map_texts(docs, deal, "block int, inside binary").repartition("block").mapInArrow(count, "block int, levels binary").toArrow()
+    levels = np.zeros((slots // BLOCK, BLOCK), np.uint8)
+    for block, packed in zip(rows["block"].to_pylist(), rows["levels"].to_pylist()):
+        levels[block] = np.frombuffer(packed, np.uint8)
+    return levels.reshape(-1)
+
+
+def _shared_tokens(prefixes: DataFrame, bits: int) -> np.ndarray:
+    """Table of bits with two bits set for each shingle in the prefixes of several sets."""
+    tokens = prefixes.select(F.explode("prefix").alias("token"), F.xxhash64("key").alias("k")).groupBy("token").agg(
+        F.min("k").alias("low"), F.max("k").alias("high")
+    ).where("low != high")
+    bit = F.explode(F.array(*[F.expr(f"shiftright(token, {shift}) & {bits - 1}") for shift in MEMBER_SHIFTS]))
     rows = tokens.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).cast("int").alias("place")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("packed")
     ).toArrow()
-    packed = np.zeros(MEMBER_BITS // 64, "<i8")
+    packed = np.zeros(bits // 64, "<i8")
     packed[rows["place"].to_numpy()] = rows["packed"].to_numpy()
     return packed.view(np.uint8)
 
 
-def _is_member(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+MEMBER_SHIFTS = (0, 23)
+
+
+def _any_shared(table: np.ndarray, tokens: np.ndarray) -> bool:
     found = np.ones(len(tokens), bool)
-    for shift in (0, 28):
-        bit = (tokens >> np.uint64(shift)) & np.uint64(MEMBER_BITS - 1)
+    for shift in MEMBER_SHIFTS:
+        bit = (tokens >> np.uint64(shift)) & np.uint64(8 * len(table) - 1)
         found &= (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    return found
+    return bool(found.any())
 
 
 def _map_texts(docs: DataFrame, of_texts: Callable[[pa.Array, pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in text_slices(batch.column(1)):
+            for row, texts in text_slices(batch.column(1), HASHED_BYTES):
                 yield of_texts(batch.column(0).slice(row, len(texts)), texts)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
-def _slot_counts(hashes: np.ndarray, slots: int) -> pa.RecordBatch:
-    slot, n = np.unique(slots_of(hashes, slots), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(n)], names=["slot", "n"])
-
-
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)))
@@ -105,65 +144,58 @@ def _shared_prefix(shingles: np.ndarray) -> np.ndarray:
     return prefix[prefix > HASH]
 
 
+def _key(shingles: np.ndarray) -> bytes:
+    return blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """Set size, a digest of the set as its ``key``, and the prefix of every document."""
 
     def profile(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         sets = shingle_sets(*hash_words(texts), levels)
-        keys = [blake2b(one.tobytes(), digest_size=16).digest() for one in sets]
-        sizes = pa.array([len(one) for one in sets], pa.int64())
+        sizes, keys = pa.array([len(one) for one in sets], pa.int64()), pa.array(map(_key, sets), pa.binary())
         prefixes = _lists([_shared_prefix(one) & HASH for one in sets])
-        return pa.RecordBatch.from_arrays([doc_ids, pa.array(keys), sizes, prefixes], names=["doc_id", "key", "n", "prefix"])
+        return pa.RecordBatch.from_arrays([doc_ids, keys, sizes, prefixes], names=["doc_id", "key", "n", "prefix"])
 
     return _map_texts(docs, profile, "doc_id long, key binary, n long, prefix array<long>")
 
 
-def _candidate_sets(docs: DataFrame, levels: np.ndarray, members: np.ndarray) -> DataFrame:
-    """Sets with a prefix shingle that another set has in its prefix as well."""
+def _candidates(docs: DataFrame, path: str, levels: np.ndarray, shared: np.ndarray, scale: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct sets that share a shingle of their sharper prefix with another one.
 
-    def candidates(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        found = {}
-        for one in shingle_sets(*hash_words(texts), levels):
-            if _is_member(members, _shared_prefix(one) & HASH).any():
-                found.setdefault(blake2b(one.tobytes(), digest_size=16).digest(), one & HASH)
-        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), _lists(list(found.values()))], names=["key", "shingles"])
+    Returns their prefixes (``key, n, skipped, prefix``; ``skipped`` counts the
+    unshared shingles before it) and the sets (``key, shingles``)."""
 
-    return _map_texts(docs, candidates, "key binary, shingles array<long>")
+    def sets_of(texts: pa.Array) -> list[np.ndarray]:
+        return [one for one in shingle_sets(*hash_words(texts), levels) if _any_shared(shared, _shared_prefix(one) & HASH)]
 
+    sharper = _shingle_levels(docs, sets_of, SHINGLE_SLOTS * scale)
 
-def _sets_in(batch: pa.RecordBatch) -> list[np.ndarray]:
-    column = batch.column(batch.schema.get_field_index("shingles"))
-    ends = column.offsets.to_numpy()
-    return np.split(column.flatten().to_numpy().view(np.uint64), ends[1:-1] - ends[0])
+    def prefix(one: np.ndarray) -> np.ndarray:
+        ranked = np.sort(sharper[slots_of(one, len(sharper))].astype(np.uint64) << np.uint64(56) | one & HASH)
+        return _shared_prefix(ranked) & HASH
 
+    def sharpen(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        sets = {_key(one): one for one in sets_of(texts)}
+        prefixes = [prefix(one) for one in sets.values()]
+        sizes = [len(one) for one in sets.values()]
+        skipped = [_prefix_length(n) - len(own) for n, own in zip(sizes, prefixes)]
+        columns = [pa.array(sets.keys(), pa.binary()), pa.array(sizes, pa.int64()), pa.array(skipped, pa.int64()), _lists(prefixes)]
+        return pa.RecordBatch.from_arrays(columns, names=["key", "n", "skipped", "prefix"])
 
-def _sharpened(sets: DataFrame) -> DataFrame:
-    """Sets with the prefix that counts of whole shingles give: its shared shingles
-    and the number of unshared ones before them (``skipped``)."""
+    spark = docs.sparkSession
+    prefixes = _map_texts(docs, sharpen, "key binary, n long, skipped long, prefix array<long>").where(F.size("prefix") > 0)
+    prefixes.dropDuplicates(["key"]).write.parquet(f"{path}/prefixes")
+    prefixes = spark.read.parquet(f"{path}/prefixes")
+    still_shared = _shared_tokens(prefixes, MEMBER_BITS // 2 * scale)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                yield _slot_counts(np.concatenate(_sets_in(batch)), SHINGLE_SLOTS)
+    def whole(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        sets = {_key(one): one & HASH for one in sets_of(texts) if _any_shared(still_shared, prefix(one))}
+        return pa.RecordBatch.from_arrays([pa.array(sets.keys(), pa.binary()), _lists(list(sets.values()))], names=["key", "shingles"])
 
-    levels = _levels(sets.select("shingles").mapInArrow(count, "slot int, n long"), SHINGLE_SLOTS)
-
-    def sharpen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            sizes, skipped, prefixes = [], [], []
-            for one in _sets_in(batch):
-                ranked = np.sort(levels[slots_of(one, SHINGLE_SLOTS)].astype(np.uint64) << np.uint64(56) | one)
-                prefixes.append(_shared_prefix(ranked) & HASH)
-                sizes.append(len(one))
-                skipped.append(_prefix_length(len(one)) - len(prefixes[-1]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(skipped, pa.int64()), _lists(prefixes)],
-                names=["key", "n", "skipped", "prefix"],
-            )
-
-    return sets.select("key", "shingles").mapInArrow(sharpen, "key binary, n long, skipped long, prefix array<long>")
+    _map_texts(docs, whole, "key binary, shingles array<long>").dropDuplicates(["key"]).write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
+    return prefixes.join(sets.select("key"), "key", "left_semi"), sets
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -182,13 +214,11 @@ def _may_link(one: str, other: str) -> Column:
     return after >= least_overlap(F.col(f"{one}.n"), F.col(f"{other}.n"))
 
 
-def link_sets(sets: DataFrame) -> DataFrame:
-    """Component label of every set in ``sets(key, shingles)`` that has a link."""
+def link_sets(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Component label of every set that has a link, from sets and their prefixes."""
     spark, path = sets.sparkSession, run_dir(sets.sparkSession, "near-copies")
-    _sharpened(sets).where(F.size("prefix") > 0).write.parquet(f"{path}/sharpened")
-    sharpened = spark.read.parquet(f"{path}/sharpened")
-    groups = sharpened.groupBy("n", "skipped", "prefix").agg(F.min("key").alias("group"))
-    sharpened.join(groups, ["n", "skipped", "prefix"]).select("key", "group").write.parquet(f"{path}/members")
+    groups = prefixes.groupBy("n", "skipped", "prefix").agg(F.min("key").alias("group"))
+    prefixes.join(groups, ["n", "skipped", "prefix"]).select("key", "group").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
     entries = groups.select("group", "n", F.posexplode("prefix").alias("at", "token"), "skipped").select(
         "token", "group", "n", (F.col("at") + F.col("skipped")).alias("place")
@@ -237,16 +267,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ``doc_id`` and ``text`` are read.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-copies")
-    word_counts = _map_texts(docs, lambda _, texts: _slot_counts(hash_words(texts)[0], WORD_SLOTS), "slot int, n long")
-    levels = _levels(word_counts, WORD_SLOTS)
+    scale = min(LARGEST_SCALE, 1 << (docs.count() // SCALE_DOCS).bit_length())
+    levels = _word_levels(docs, WORD_SLOTS * scale)
     _profiles(docs, levels).write.parquet(f"{path}/profiles")
     profiles = spark.read.parquet(f"{path}/profiles")
-    tokens = profiles.select(F.explode("prefix").alias("token"), F.xxhash64("key").alias("k")).groupBy("token").agg(
-        F.min("k").alias("low"), F.max("k").alias("high")
-    )
-    members = _members(tokens.where("low != high"))
-    _candidate_sets(docs, levels, members).dropDuplicates(["key"]).write.parquet(f"{path}/sets")
-    labels = link_sets(spark.read.parquet(f"{path}/sets"))
+    labels = link_sets(*_candidates(docs, path, levels, _shared_tokens(profiles, MEMBER_BITS * scale), scale))
 
     filled = profiles.where("n > 0").select("doc_id", "n", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
     filled = filled.select("doc_id", "n", F.coalesce("label", "key").alias("label"))
