@@ -28,6 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +39,10 @@ from barsmith.session import run_dir, table_path
 
 #: Text of one slice; hashing takes some fifty times as much memory.
 HASHED_BYTES = 2 << 20
-#: Slots for counts (a byte each) and bits for membership, for up to SCALE_DOCS
-#: documents. For more they double until they are LARGEST_SCALE times as many.
-WORD_SLOTS, SHINGLE_SLOTS, MEMBER_BITS = 1 << 24, 1 << 25, 1 << 27
-SCALE_DOCS, LARGEST_SCALE = 500_000, 16
+#: Slots for counts (a byte each) and bits for membership, for every document.
+WORD_SLOTS, SHINGLE_SLOTS, MEMBER_BITS = 64, 128, 512
+#: Tables are for at least and at most so many documents.
+LEAST_DOCS, MOST_DOCS = 1 << 12, 1 << 22
 #: Slots whose counts travel together, as two bytes for each occurrence.
 BLOCK = 1 << 14
 HASH = np.uint64((1 << 56) - 1)
@@ -56,7 +57,7 @@ def _prefix_length(n: int) -> int:
     return n - (4 * n + 4) // 5 + 1 if n else 0
 
 
-def _word_levels(docs: DataFrame, slots: int) -> np.ndarray:
+def _word_levels(docs: DataFrame, slots: int) -> Broadcast:
     """Binary logarithm, rounded down, of the words counted in every slot; zero for one."""
 
     def count(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -69,10 +70,10 @@ def _word_levels(docs: DataFrame, slots: int) -> np.ndarray:
     rows = levels.groupBy(F.shiftright("slot", 3).alias("place")).agg(F.sum(F.expr("shiftleft(level, 8 * (slot & 7))")).alias("packed")).toArrow()
     packed = np.zeros(slots // 8, "<i8")
     packed[rows["place"].to_numpy()] = rows["packed"].to_numpy()
-    return packed.view(np.uint8)
+    return docs.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
 
 
-def _shingle_levels(docs: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarray]], slots: int) -> np.ndarray:
+def _shingle_levels(docs: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarray]], slots: int) -> Broadcast:
     """The same for the shingles in the sets that ``sets_of`` gives for texts."""
 
     def deal(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -96,10 +97,10 @@ def _shingle_levels(docs: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarr
     levels = np.zeros((slots // BLOCK, BLOCK), np.uint8)
     for block, packed in zip(rows["block"].to_pylist(), rows["levels"].to_pylist()):
         levels[block] = np.frombuffer(packed, np.uint8)
-    return levels.reshape(-1)
+    return docs.sparkSession.sparkContext.broadcast(levels.reshape(-1))
 
 
-def _shared_tokens(prefixes: DataFrame, bits: int) -> np.ndarray:
+def _shared_tokens(prefixes: DataFrame, bits: int) -> Broadcast:
     """Table of bits with two bits set for each shingle in the prefixes of several sets."""
     tokens = prefixes.select(F.explode("prefix").alias("token"), F.xxhash64("key").alias("k")).groupBy("token").agg(
         F.min("k").alias("low"), F.max("k").alias("high")
@@ -110,7 +111,7 @@ def _shared_tokens(prefixes: DataFrame, bits: int) -> np.ndarray:
     ).toArrow()
     packed = np.zeros(bits // 64, "<i8")
     packed[rows["place"].to_numpy()] = rows["packed"].to_numpy()
-    return packed.view(np.uint8)
+    return prefixes.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
 
 
 MEMBER_SHIFTS = (0, 23)
@@ -148,11 +149,11 @@ def _key(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+def _profiles(docs: DataFrame, levels: Broadcast) -> DataFrame:
     """Set size, a digest of the set as its ``key``, and the prefix of every document."""
 
     def profile(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = shingle_sets(*hash_words(texts), levels)
+        sets = shingle_sets(*hash_words(texts), levels.value)
         sizes, keys = pa.array([len(one) for one in sets], pa.int64()), pa.array(map(_key, sets), pa.binary())
         prefixes = _lists([_shared_prefix(one) & HASH for one in sets])
         return pa.RecordBatch.from_arrays([doc_ids, keys, sizes, prefixes], names=["doc_id", "key", "n", "prefix"])
@@ -160,19 +161,19 @@ def _profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     return _map_texts(docs, profile, "doc_id long, key binary, n long, prefix array<long>")
 
 
-def _candidates(docs: DataFrame, path: str, levels: np.ndarray, shared: np.ndarray, scale: int) -> tuple[DataFrame, DataFrame]:
+def _candidates(docs: DataFrame, path: str, levels: Broadcast, shared: Broadcast, most: int) -> tuple[DataFrame, DataFrame]:
     """Distinct sets that share a shingle of their sharper prefix with another one.
 
     Returns their prefixes (``key, n, skipped, prefix``; ``skipped`` counts the
     unshared shingles before it) and the sets (``key, shingles``)."""
 
     def sets_of(texts: pa.Array) -> list[np.ndarray]:
-        return [one for one in shingle_sets(*hash_words(texts), levels) if _any_shared(shared, _shared_prefix(one) & HASH)]
+        return [one for one in shingle_sets(*hash_words(texts), levels.value) if _any_shared(shared.value, _shared_prefix(one) & HASH)]
 
-    sharper = _shingle_levels(docs, sets_of, SHINGLE_SLOTS * scale)
+    sharper = _shingle_levels(docs, sets_of, SHINGLE_SLOTS * most)
 
     def prefix(one: np.ndarray) -> np.ndarray:
-        ranked = np.sort(sharper[slots_of(one, len(sharper))].astype(np.uint64) << np.uint64(56) | one & HASH)
+        ranked = np.sort(sharper.value[slots_of(one, len(sharper.value))].astype(np.uint64) << np.uint64(56) | one & HASH)
         return _shared_prefix(ranked) & HASH
 
     def sharpen(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -187,13 +188,15 @@ def _candidates(docs: DataFrame, path: str, levels: np.ndarray, shared: np.ndarr
     prefixes = _map_texts(docs, sharpen, "key binary, n long, skipped long, prefix array<long>").where(F.size("prefix") > 0)
     prefixes.dropDuplicates(["key"]).write.parquet(f"{path}/prefixes")
     prefixes = spark.read.parquet(f"{path}/prefixes")
-    still_shared = _shared_tokens(prefixes, MEMBER_BITS // 2 * scale)
+    still_shared = _shared_tokens(prefixes, MEMBER_BITS // 2 * most)
 
     def whole(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = {_key(one): one & HASH for one in sets_of(texts) if _any_shared(still_shared, prefix(one))}
+        sets = {_key(one): one & HASH for one in sets_of(texts) if _any_shared(still_shared.value, prefix(one))}
         return pa.RecordBatch.from_arrays([pa.array(sets.keys(), pa.binary()), _lists(list(sets.values()))], names=["key", "shingles"])
 
     _map_texts(docs, whole, "key binary, shingles array<long>").dropDuplicates(["key"]).write.parquet(f"{path}/sets")
+    for table in (sharper, still_shared):
+        table.destroy()
     sets = spark.read.parquet(f"{path}/sets")
     return prefixes.join(sets.select("key"), "key", "left_semi"), sets
 
@@ -267,11 +270,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ``doc_id`` and ``text`` are read.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-copies")
-    scale = min(LARGEST_SCALE, 1 << (docs.count() // SCALE_DOCS).bit_length())
-    levels = _word_levels(docs, WORD_SLOTS * scale)
+    most = 1 << (min(max(docs.count(), LEAST_DOCS), MOST_DOCS) - 1).bit_length()
+    levels = _word_levels(docs, WORD_SLOTS * most)
     _profiles(docs, levels).write.parquet(f"{path}/profiles")
     profiles = spark.read.parquet(f"{path}/profiles")
-    labels = link_sets(*_candidates(docs, path, levels, _shared_tokens(profiles, MEMBER_BITS * scale), scale))
+    shared = _shared_tokens(profiles, MEMBER_BITS * most)
+    prefixes, sets = _candidates(docs, path, levels, shared, most)
+    for table in (levels, shared):
+        table.destroy()
+    labels = link_sets(prefixes, sets)
 
     filled = profiles.where("n > 0").select("doc_id", "n", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
     filled = filled.select("doc_id", "n", F.coalesce("label", "key").alias("label"))
