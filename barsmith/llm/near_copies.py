@@ -28,6 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,28 +102,33 @@ def _shingle_levels(docs: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarr
 
 
 def _shared_tokens(prefixes: DataFrame, bits: int) -> Broadcast:
-    """Table of bits with two bits set for each shingle in the prefixes of several sets."""
+    """Table of the shingles in the prefixes of several sets."""
     tokens = prefixes.select(F.explode("prefix").alias("token"), F.xxhash64("key").alias("k")).groupBy("token").agg(
         F.min("k").alias("low"), F.max("k").alias("high")
     ).where("low != high")
+    return _bit_table(tokens, bits)
+
+
+def _bit_table(tokens: DataFrame, bits: int) -> Broadcast:
+    """Table with two bits set for each 56-bit number ``token``."""
     bit = F.explode(F.array(*[F.expr(f"shiftright(token, {shift}) & {bits - 1}") for shift in MEMBER_SHIFTS]))
     rows = tokens.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).cast("int").alias("place")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("packed")
     ).toArrow()
     packed = np.zeros(bits // 64, "<i8")
     packed[rows["place"].to_numpy()] = rows["packed"].to_numpy()
-    return prefixes.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
+    return tokens.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
 
 
 MEMBER_SHIFTS = (0, 23)
 
 
-def _any_shared(table: np.ndarray, tokens: np.ndarray) -> bool:
+def _in_table(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     found = np.ones(len(tokens), bool)
     for shift in MEMBER_SHIFTS:
         bit = (tokens >> np.uint64(shift)) & np.uint64(8 * len(table) - 1)
         found &= (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    return bool(found.any())
+    return found
 
 
 def _map_texts(docs: DataFrame, of_texts: Callable[[pa.Array, pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
@@ -161,14 +167,13 @@ def _profiles(docs: DataFrame, levels: Broadcast) -> DataFrame:
     return _map_texts(docs, profile, "doc_id long, key binary, n long, prefix array<long>")
 
 
-def _candidates(docs: DataFrame, path: str, levels: Broadcast, shared: Broadcast, most: int) -> tuple[DataFrame, DataFrame]:
-    """Distinct sets that share a shingle of their sharper prefix with another one.
+def _sharper_prefixes(docs: DataFrame, path: str, levels: Broadcast, shared: Broadcast, most: int) -> DataFrame:
+    """Prefixes by counts of whole shingles, of distinct sets with a shared shingle.
 
-    Returns their prefixes (``key, n, skipped, prefix``; ``skipped`` counts the
-    unshared shingles before it) and the sets (``key, shingles``)."""
+    ``skipped`` counts the unshared shingles before ``prefix`` in a set of ``n``."""
 
     def sets_of(texts: pa.Array) -> list[np.ndarray]:
-        return [one for one in shingle_sets(*hash_words(texts), levels.value) if _any_shared(shared.value, _shared_prefix(one) & HASH)]
+        return [one for one in shingle_sets(*hash_words(texts), levels.value) if _in_table(shared.value, _shared_prefix(one) & HASH).any()]
 
     sharper = _shingle_levels(docs, sets_of, SHINGLE_SLOTS * most)
 
@@ -184,21 +189,29 @@ def _candidates(docs: DataFrame, path: str, levels: Broadcast, shared: Broadcast
         columns = [pa.array(sets.keys(), pa.binary()), pa.array(sizes, pa.int64()), pa.array(skipped, pa.int64()), _lists(prefixes)]
         return pa.RecordBatch.from_arrays(columns, names=["key", "n", "skipped", "prefix"])
 
-    spark = docs.sparkSession
     prefixes = _map_texts(docs, sharpen, "key binary, n long, skipped long, prefix array<long>").where(F.size("prefix") > 0)
     prefixes.dropDuplicates(["key"]).write.parquet(f"{path}/prefixes")
-    prefixes = spark.read.parquet(f"{path}/prefixes")
-    still_shared = _shared_tokens(prefixes, MEMBER_BITS // 2 * most)
+    sharper.destroy()
+    return docs.sparkSession.read.parquet(f"{path}/prefixes")
+
 
-    def whole(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = {_key(one): one & HASH for one in sets_of(texts) if _any_shared(still_shared.value, prefix(one))}
-        return pa.RecordBatch.from_arrays([pa.array(sets.keys(), pa.binary()), _lists(list(sets.values()))], names=["key", "shingles"])
+def _sets_in(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, path: str, levels: Broadcast, most: int) -> DataFrame:
+    """The whole sets ``(key, shingles)`` that ``pairs`` name, each from one document."""
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    chosen = profiles.join(keys, "key", "left_semi").groupBy("key").agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id"))
+    number = F.conv(F.hex(F.substring("key", 1, 7)), 16, 10).cast("long")
+    wanted = _bit_table(chosen.select((number + F.col("doc_id")).bitwiseAND(int(HASH)).alias("token")), MEMBER_BITS // 2 * most)
+
+    def whole(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        sets = shingle_sets(*hash_words(texts), levels.value)
+        sets_keys = [_key(one) for one in sets]
+        numbers = np.array([int.from_bytes(key[:7]) for key in sets_keys], np.uint64) + pc.fill_null(doc_ids, 0).to_numpy().astype(np.uint64)
+        found = {sets_keys[i]: sets[i] & HASH for i in np.flatnonzero(_in_table(wanted.value, numbers & HASH))}
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), _lists(list(found.values()))], names=["key", "shingles"])
 
-    _map_texts(docs, whole, "key binary, shingles array<long>").dropDuplicates(["key"]).write.parquet(f"{path}/sets")
-    for table in (sharper, still_shared):
-        table.destroy()
-    sets = spark.read.parquet(f"{path}/sets")
-    return prefixes.join(sets.select("key"), "key", "left_semi"), sets
+    _map_texts(docs, whole, "key binary, shingles array<long>").write.parquet(path)
+    wanted.destroy()
+    return docs.sparkSession.read.parquet(path).dropDuplicates(["key"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -217,9 +230,18 @@ def _may_link(one: str, other: str) -> Column:
     return after >= least_overlap(F.col(f"{one}.n"), F.col(f"{other}.n"))
 
 
-def link_sets(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Component label of every set that has a link, from sets and their prefixes."""
-    spark, path = sets.sparkSession, run_dir(sets.sparkSession, "near-copies")
+def link_sets(prefixes: DataFrame, path: str, sets_in: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Component label of every set that has a link.
+
+    ``sets_in`` gives the whole sets of pairs of keys."""
+    spark = prefixes.sparkSession
+
+    def verify(pairs: DataFrame, name: str) -> DataFrame:
+        pairs.write.parquet(f"{path}/{name}/pairs")
+        pairs = spark.read.parquet(f"{path}/{name}/pairs")
+        _verified(pairs, sets_in(pairs, f"{path}/{name}/sets")).write.parquet(f"{path}/{name}/links")
+        return spark.read.parquet(f"{path}/{name}/links")
+
     groups = prefixes.groupBy("n", "skipped", "prefix").agg(F.min("key").alias("group"))
     prefixes.join(groups, ["n", "skipped", "prefix"]).select("key", "group").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
@@ -234,9 +256,7 @@ def link_sets(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = stars.select(F.col("f.group").alias("a"), F.col("e.group").alias("b")).union(
         members.where(F.col("key") != F.col("group")).select(F.col("group").alias("a"), F.col("key").alias("b"))
     )
-    _verified(pairs.distinct(), sets).write.parquet(f"{path}/links")
-    links = spark.read.parquet(f"{path}/links")
-
+    links = verify(pairs.distinct(), "first")
     labels = connected_components(links)
     placed = members.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
     placed.select("key", "group", "label").write.parquet(f"{path}/placed")
@@ -254,8 +274,7 @@ def link_sets(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
     ).distinct()
     side = lambda s: placed.select(F.col("group").alias(f"group_{s}"), F.col("label").alias(f"label_{s}"), F.col("key").alias(s))
     rest = crossing.join(side("a"), ["group_a", "label_a"]).join(side("b"), ["group_b", "label_b"]).select("a", "b")
-    _verified(rest, sets).write.parquet(f"{path}/more")
-    more = spark.read.parquet(f"{path}/more")
+    more = verify(rest, "rest")
     return labels if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -275,10 +294,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     _profiles(docs, levels).write.parquet(f"{path}/profiles")
     profiles = spark.read.parquet(f"{path}/profiles")
     shared = _shared_tokens(profiles, MEMBER_BITS * most)
-    prefixes, sets = _candidates(docs, path, levels, shared, most)
-    for table in (levels, shared):
-        table.destroy()
-    labels = link_sets(prefixes, sets)
+    prefixes = _sharper_prefixes(docs, path, levels, shared, most)
+    shared.destroy()
+    labels = link_sets(prefixes, path, lambda pairs, to: _sets_in(pairs, docs, profiles, to, levels, most))
+    levels.destroy()
 
     filled = profiles.where("n > 0").select("doc_id", "n", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
     filled = filled.select("doc_id", "n", F.coalesce("label", "key").alias("label"))
