@@ -24,9 +24,11 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(count, base)]))
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in a row, A-Z lower-cased, and the number in each text.
 
+    With ``longest`` only so many leading bytes of a word count.
+
     A word is a run without ASCII white space. Its hash is a polynomial in its
     bytes, the difference of two running sums over the whole slice."""
     parts = [text + b" " for text in texts.cast(pa.binary()).to_pylist()]
@@ -35,6 +37,8 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letter = ~_SPACE[data]
     edges = np.flatnonzero(np.diff(letter, prepend=False))
     starts, stops = edges[::2], edges[1::2]
+    if longest:
+        stops = np.minimum(stops, starts + longest)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * _powers(_STEP, len(data))[:-1])])
     words = (sums[stops] - sums[starts]) * _powers(_STEP_BACK, len(data))[starts]
     return _mixed(words + (stops - starts).astype(np.uint64)), np.diff(np.searchsorted(starts, ends), prepend=0)
