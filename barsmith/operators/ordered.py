@@ -13,21 +13,22 @@ Only one small summary row per chunk is compared across chunks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Chunks an ungrouped ordering is split into by value range.
-RANGE_CHUNKS = 64
 
-
-def range_chunks(df: DataFrame, column: str, chunks: int = RANGE_CHUNKS, relative_error: float = 0.001) -> Column:
+def range_chunks(df: DataFrame, column: str, chunks: int | None = None, relative_error: float = 0.001) -> Column:
     """A chunk number that never decreases with ``column`` (numeric, date or
     timestamp), from approximate quantiles, so chunks hold similar row counts.
 
-    Only ``chunks - 1`` boundary values reach the driver. NULLs get chunk 0.
+    There are as many chunks as shuffle partitions by default. Only
+    ``chunks - 1`` boundary values reach the driver. NULLs get chunk 0.
     """
+    chunks = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = df.schema[column].dataType
     c = F.col(column)
     if isinstance(kind, T.DateType):
@@ -71,10 +72,11 @@ def _neighbour(df, partition_by, order_by, columns, prefix, split_by, following:
     summary = rows.groupBy(*chunk_keys).agg(pick(F.struct(*carried)).alias("_end"))
     cw = Window.partitionBy(*partition_by).orderBy(chunk)
     beside = summary.select(*chunk_keys, look("_end").over(cw).alias("_beside"))
+    same_chunk = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in chunk_keys])  # groups can be NULL
     edges = (
         local.filter(F.col("_edge"))
         .drop(*[prefix + c for c in columns])
-        .join(beside, chunk_keys, "left")
+        .join(beside.withColumnsRenamed({k: f"_of_{k}" for k in chunk_keys}), same_chunk, "left")
         .withColumns({prefix + c: F.col(f"_beside.{c}") for c in columns})
         .drop("_beside")
     )

@@ -250,14 +250,14 @@ def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by:
     if split_by is None and not partition_by:
         split_by = range_chunks(df, lower)
     order = [lower, upper, *order_tiebreak]
-    out = with_next(df, list(partition_by), order, [lower], prefix="_n_", split_by=split_by)
+    out = with_next(df.withColumn("_row", F.lit(1)), list(partition_by), order, [lower, "_row"], prefix="_n_", split_by=split_by)
     out = out.withColumnRenamed(f"_n_{lower}", "_next")
     lower_ok = F.coalesce((lo <= hi) if zero_length_range_allowed else (lo < hi), F.lit(False))
-    next_ok = F.when(F.col("_next").isNull(), F.lit(True)).otherwise(F.coalesce(rule[gaps], F.lit(False)))
+    next_ok = F.when(F.col("_n__row").isNull(), F.lit(True)).otherwise(F.coalesce(rule[gaps], F.lit(False)))
     return (
         out.withColumns({"lower_ok": lower_ok, "next_ok": next_ok})
         .filter(~F.col("lower_ok") | ~F.col("next_ok"))
-        .drop("_next")
+        .drop("_next", "_row", "_n__row")
     )
 
 

@@ -65,8 +65,9 @@ def symbol_bucket(buckets: int = MART_BUCKETS):
 def write_mart(mart: DataFrame, path: str, buckets: int = MART_BUCKETS) -> DataFrame:
     """Replace the stored metrics table in full, keeping its descriptions.
 
-    Stored partitioned by a hash bucket of the symbol; the returned table has
-    the 32 metrics columns.
+    Stored partitioned by a hash bucket of the symbol, with the number of
+    buckets beside it in ``_layout``; the returned table has the 32 metrics
+    columns.
     """
     stored = write_table(
         mart.withColumn(BUCKET_COLUMN, symbol_bucket(buckets)),
@@ -75,9 +76,16 @@ def write_mart(mart: DataFrame, path: str, buckets: int = MART_BUCKETS) -> DataF
         MART_COLUMN_DESCRIPTIONS,
         partition_by=[BUCKET_COLUMN],
     )
+    stored.sparkSession.createDataFrame([(buckets,)], "buckets int").write.parquet(f"{path}/_layout")
     return stored.select(*MART_COLUMNS)
 
 
+def read_mart(stored: DataFrame) -> DataFrame:
+    """Metrics rows of a stored table. Refreshed
+    buckets hold one row without a symbol, which is left out."""
+    return stored.where("SYMBOL IS NOT NULL").select(*MART_COLUMNS)
+
+
 # --- staging ----------------------------------------------------------------
 
 

@@ -49,13 +49,13 @@ def test_ungrouped_exclusive_ranges_equal_one_window(spark, ranges, gaps):
     rule = {"allowed": F.col("hi") <= F.col("_n"), "not_allowed": F.col("hi") == F.col("_n"),
             "required": F.col("hi") < F.col("_n")}[gaps]
     want = (
-        ranges.withColumn("_n", nxt)
+        ranges.withColumns({"_n": nxt, "_last": F.lead(F.lit(1)).over(w).isNull()})
         .withColumns({
             "lower_ok": F.coalesce(F.col("lo") < F.col("hi"), F.lit(False)),
-            "next_ok": F.when(F.col("_n").isNull(), True).otherwise(F.coalesce(rule, F.lit(False))),
+            "next_ok": F.when(F.col("_last"), True).otherwise(F.coalesce(rule, F.lit(False))),
         })
         .filter(~F.col("lower_ok") | ~F.col("next_ok"))
-        .drop("_n")
+        .drop("_n", "_last")
     )
     assert want.count() > 0
     _same(got, want)
@@ -93,11 +93,11 @@ def test_ungrouped_ranges_over_timestamps(spark):
         df.withColumn("_n", F.lead("valid_from").over(w))
         .withColumns({
             "lower_ok": F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(False)),
-            "next_ok": F.when(F.col("_n").isNull(), True).otherwise(
+            "next_ok": F.when(F.col("_last"), True).otherwise(
                 F.coalesce(F.col("valid_to") <= F.col("_n"), F.lit(False))),
         })
         .filter(~F.col("lower_ok") | ~F.col("next_ok"))
-        .drop("_n")
+        .drop("_n", "_last")
     )
     assert want.count() > 0
     _same(got, want)
