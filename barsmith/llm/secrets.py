@@ -23,6 +23,8 @@ KNOWN_FORMS = [
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Mean log-likelihood ratio per character from which a string counts as random.
 LEAST_RATIO = 0.5
+#: Pairs that the frequency of the second character is worth beside those counted.
+BACKOFF = 5
 #: About so many documents give words to learn from, and as many random strings.
 SAMPLE_DOCS = 2_000
 _SPANS = "array<struct<start:int, rank:int, stop:int, found:string>>"
@@ -58,14 +60,21 @@ def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFra
 
 def character_ratios(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of neighbouring characters, random against
-    ordinary, from two Markov models with add-one smoothing. Pair (a, b) of ASCII
-    codes stands at 128 a + b."""
+    ordinary, from two Markov models that back off to single characters. Pair
+    (a, b) of ASCII codes stands at 128 a + b."""
     chars = F.split("string", "")
     pairs = strings.select("random", F.explode(F.zip_with(chars, F.slice(chars, 2, 1_000_000), lambda a, b: F.ascii(a) * 128 + F.ascii(b))).alias("pair"))
     rows = pairs.where("pair % 128 > 0 and pair < 16384").groupBy("random", "pair").count().collect()  # at most 2 x 128 x 128
     counts = {(row.random, row.pair): row["count"] for row in rows}
-    before = {(kind, a): sum(counts.get((kind, 128 * a + b), 0) for b in range(128)) for kind in (True, False) for a in range(128)}
-    chance = lambda kind, pair: (counts.get((kind, pair), 0) + 1) / (before[kind, pair // 128] + 66)
+    total = lambda kind, pairs: sum(counts.get((kind, pair), 0) for pair in pairs)
+    before = {(kind, a): total(kind, range(128 * a, 128 * a + 128)) for kind in (True, False) for a in range(128)}
+    single = {(kind, b): total(kind, range(b, 128 * 128, 128)) + 0.5 for kind in (True, False) for b in range(128)}
+    every = {kind: sum(single[kind, b] for b in range(128)) for kind in (True, False)}
+
+    def chance(kind: bool, pair: int) -> float:
+        a, b = divmod(pair, 128)
+        return (counts.get((kind, pair), 0) + BACKOFF * single[kind, b] / every[kind]) / (before[kind, a] + BACKOFF)
+
     return [round(math.log(chance(True, pair) / chance(False, pair)), 4) for pair in range(128 * 128)]
 
 
