@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from barsmith.llm import exact_copies, language, mixing, near_copies, packing
 from barsmith.session import run_dir, table_path
 
-#: A language scored lower than this was not recognised; four languages share a score of 1.
-LEAST_SCORE = 0.3
-
 
 def keep_recognised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language is recognised; texts without a letter go."""
+    """Documents with a recognised language; texts without a letter go.
+
+    A low score alone rejects nothing, as clean texts in several languages have one."""
     network = language.train_network(docs.where(language.learn_from()))
     scored = language.predict_language(docs, network, docs.columns)
-    return scored.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    return scored.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
