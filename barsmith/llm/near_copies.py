@@ -25,6 +25,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +46,9 @@ HASHED_BYTES = 2 << 20
 WORD_SLOTS, SHINGLE_SLOTS, MEMBER_BITS = 64, 128, 512
 #: Tables are for at least and at most so many documents.
 LEAST_DOCS, MOST_DOCS = 1 << 12, 1 << 22
-#: Slots whose counts travel together, as two bytes for each occurrence.
-BLOCK = 1 << 14
+#: Slots whose counts travel together, as two bytes for each occurrence, and bits
+#: of membership that are set together.
+BLOCK, BLOCK_BITS = 1 << 14, 1 << 16
 HASH = np.uint64((1 << 56) - 1)
 
 
@@ -74,16 +77,19 @@ def _word_levels(docs: DataFrame, slots: int) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
 
 
+def _by_block(blocks: np.ndarray, inside: np.ndarray) -> pa.RecordBatch:
+    """A row for every block, given in ascending order, with the bytes of its numbers."""
+    blocks, firsts = np.unique(blocks, return_index=True)
+    parts = np.split(inside, firsts[1:])[: len(blocks)]
+    return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array([part.tobytes() for part in parts], pa.binary())], names=["block", "inside"])
+
+
 def _shingle_levels(docs: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarray]], slots: int) -> Broadcast:
     """The same for the shingles in the sets that ``sets_of`` gives for texts."""
 
     def deal(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         slot = np.sort(slots_of(np.concatenate([np.zeros(0, np.uint64), *sets_of(texts)]), slots))
-        blocks, firsts = np.unique(slot // BLOCK, return_index=True)
-        inside = np.split((slot % BLOCK).astype("<u2"), firsts[1:])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(blocks.astype(np.int32)), pa.array([part.tobytes() for part in inside[: len(blocks)]], pa.binary())], names=["block", "inside"]
-        )
+        return _by_block(slot // BLOCK, (slot % BLOCK).astype("<u2"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, np.ndarray] = {}
@@ -101,12 +107,44 @@ def _shingle_levels(docs: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarr
     return docs.sparkSession.sparkContext.broadcast(levels.reshape(-1))
 
 
-def _shared_tokens(prefixes: DataFrame, bits: int) -> Broadcast:
-    """Table of the shingles in the prefixes of several sets."""
-    tokens = prefixes.select(F.explode("prefix").alias("token"), F.xxhash64("key").alias("k")).groupBy("token").agg(
-        F.min("k").alias("low"), F.max("k").alias("high")
-    ).where("low != high")
-    return _bit_table(tokens, bits)
+def _shared_tokens(docs: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarray]], bits: int) -> Broadcast:
+    """Table of the prefix shingles that several texts have, copies included.
+
+    A shingle travels as four bytes, its low 32 bits, to the block that the others
+    name. The block looks for repeated ones and sets two of its bits for each."""
+    blocks = bits // BLOCK_BITS
+
+    def deal(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        distinct = {_key(one): _shared_prefix(one) for one in sets_of(texts)}
+        tokens = np.sort(np.concatenate([np.zeros(0, np.uint64), *distinct.values()]) & np.uint64((blocks << 32) - 1))
+        return _by_block(tokens >> np.uint64(32), tokens.astype("<u4"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        for block, parts in groupby(rows, itemgetter(0)):
+            tokens, counts = np.unique(np.frombuffer(b"".join(part for _, part in parts), "<u4"), return_counts=True)
+            table = np.zeros(BLOCK_BITS, bool)
+            table[np.concatenate(_places(tokens[counts > 1]))] = True
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([np.packbits(table, bitorder="little").tobytes()])], names=["block", "bits"])
+
+    dealt = _map_texts(docs, deal, "block int, inside binary").repartition("block").sortWithinPartitions("block")
+    rows = dealt.mapInArrow(find, "block int, bits binary").toArrow()
+    table = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
+    for block, packed in zip(rows["block"].to_pylist(), rows["bits"].to_pylist()):
+        table[block] = np.frombuffer(packed, np.uint8)
+    return docs.sparkSession.sparkContext.broadcast(table)
+
+
+def _places(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of a shingle in its block."""
+    return tokens & (BLOCK_BITS - 1), (tokens >> 16) & (BLOCK_BITS - 1)
+
+
+def _any_shared(table: np.ndarray, tokens: np.ndarray) -> bool:
+    tokens = tokens.astype(np.int64)
+    block = (tokens >> 32) & (len(table) - 1)
+    first, second = ((table[block, place >> 3] >> (place & 7)) & 1 for place in _places(tokens))
+    return bool((first & second).any())
 
 
 def _bit_table(tokens: DataFrame, bits: int) -> Broadcast:
@@ -155,44 +193,39 @@ def _key(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _profiles(docs: DataFrame, levels: Broadcast) -> DataFrame:
-    """Set size, a digest of the set as its ``key``, and the prefix of every document."""
+def _write_profiles(docs: DataFrame, path: str, levels: Broadcast, most: int) -> None:
+    """Set size ``n``, a digest of the set as its ``key``, and ``prefix`` of every document.
 
-    def profile(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = shingle_sets(*hash_words(texts), levels.value)
-        sizes, keys = pa.array([len(one) for one in sets], pa.int64()), pa.array(map(_key, sets), pa.binary())
-        prefixes = _lists([_shared_prefix(one) & HASH for one in sets])
-        return pa.RecordBatch.from_arrays([doc_ids, keys, sizes, prefixes], names=["doc_id", "key", "n", "prefix"])
-
-    return _map_texts(docs, profile, "doc_id long, key binary, n long, prefix array<long>")
-
-
-def _sharper_prefixes(docs: DataFrame, path: str, levels: Broadcast, shared: Broadcast, most: int) -> DataFrame:
-    """Prefixes by counts of whole shingles, of distinct sets with a shared shingle.
+    Only sets with a shared shingle have a prefix, sorted by counts of whole shingles
+    among them; of copies that are read together one has it. ``skipped`` counts the
+    unshared shingles before it."""
 
-    ``skipped`` counts the unshared shingles before ``prefix`` in a set of ``n``."""
+    def all_sets(texts: pa.Array) -> list[np.ndarray]:
+        return shingle_sets(*hash_words(texts), levels.value)
 
-    def sets_of(texts: pa.Array) -> list[np.ndarray]:
-        return [one for one in shingle_sets(*hash_words(texts), levels.value) if _in_table(shared.value, _shared_prefix(one) & HASH).any()]
-
-    sharper = _shingle_levels(docs, sets_of, SHINGLE_SLOTS * most)
+    shared = _shared_tokens(docs, all_sets, MEMBER_BITS * most)
+    is_candidate = lambda one: _any_shared(shared.value, _shared_prefix(one))
+    sharper = _shingle_levels(docs, lambda texts: list(filter(is_candidate, all_sets(texts))), SHINGLE_SLOTS * most)
 
     def prefix(one: np.ndarray) -> np.ndarray:
+        if not is_candidate(one):
+            return one[:0]
         ranked = np.sort(sharper.value[slots_of(one, len(sharper.value))].astype(np.uint64) << np.uint64(56) | one & HASH)
         return _shared_prefix(ranked) & HASH
 
-    def sharpen(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = {_key(one): one for one in sets_of(texts)}
-        prefixes = [prefix(one) for one in sets.values()]
-        sizes = [len(one) for one in sets.values()]
-        skipped = [_prefix_length(n) - len(own) for n, own in zip(sizes, prefixes)]
-        columns = [pa.array(sets.keys(), pa.binary()), pa.array(sizes, pa.int64()), pa.array(skipped, pa.int64()), _lists(prefixes)]
-        return pa.RecordBatch.from_arrays(columns, names=["key", "n", "skipped", "prefix"])
-
-    prefixes = _map_texts(docs, sharpen, "key binary, n long, skipped long, prefix array<long>").where(F.size("prefix") > 0)
-    prefixes.dropDuplicates(["key"]).write.parquet(f"{path}/prefixes")
+    def profile(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        sets = all_sets(texts)
+        keys = [_key(one) for one in sets]
+        chosen = {key: i for i, key in enumerate(keys)}
+        prefixes = [prefix(one) if chosen[key] == i else one[:0] for i, (key, one) in enumerate(zip(keys, sets))]
+        skipped = [_prefix_length(len(one)) - len(own) for one, own in zip(sets, prefixes)]
+        sizes = pa.array(map(len, sets), pa.int64())
+        columns = [doc_ids, pa.array(keys, pa.binary()), sizes, pa.array(skipped, pa.int64()), _lists(prefixes)]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "skipped", "prefix"])
+
+    _map_texts(docs, profile, "doc_id long, key binary, n long, skipped long, prefix array<long>").write.parquet(path)
+    shared.destroy()
     sharper.destroy()
-    return docs.sparkSession.read.parquet(f"{path}/prefixes")
 
 
 def _sets_in(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, path: str, levels: Broadcast, most: int) -> DataFrame:
@@ -291,11 +324,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-copies")
     most = 1 << (min(max(docs.count(), LEAST_DOCS), MOST_DOCS) - 1).bit_length()
     levels = _word_levels(docs, WORD_SLOTS * most)
-    _profiles(docs, levels).write.parquet(f"{path}/profiles")
+    _write_profiles(docs, f"{path}/profiles", levels, most)
     profiles = spark.read.parquet(f"{path}/profiles")
-    shared = _shared_tokens(profiles, MEMBER_BITS * most)
-    prefixes = _sharper_prefixes(docs, path, levels, shared, most)
-    shared.destroy()
+    prefixes = profiles.where(F.size("prefix") > 0).select("key", "n", "skipped", "prefix").dropDuplicates(["key"])
+    prefixes.write.parquet(f"{path}/prefixes")
+    prefixes = spark.read.parquet(f"{path}/prefixes")
     labels = link_sets(prefixes, path, lambda pairs, to: _sets_in(pairs, docs, profiles, to, levels, most))
     levels.destroy()
 
