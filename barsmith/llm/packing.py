@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.tokens import WordEncoder, default_tokenizer_file, text_slices
+from barsmith.llm.tokens import default_tokenizer_file, text_slices, word_encoder
 from barsmith.session import table_path
 
 CONTEXT_SIZES = (128, 256, 512, 1024, 2048)
@@ -96,7 +96,7 @@ def step_groups(windows: list[tuple[int, list[tuple[int, int, int]]]], step_toke
 
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer_file: str, sizes: tuple[int, ...], step_tokens: int) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer_file)
+    encoder = word_encoder(tokenizer_file)
     base = TaskContext.get().partitionId() << 40
     sequences = steps = 0
     doc_ids: list[int | None] = []

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.tokens import WordEncoder, default_tokenizer_file, ragged_take, text_slices
+from barsmith.llm.tokens import default_tokenizer_file, text_slices, word_encoder
 from barsmith.session import run_dir, table_path
 
 #: Text of one shard, unless a single document is longer.
@@ -38,13 +38,15 @@ def _frequent_pairs(symbols: np.ndarray, room: int) -> list[tuple[int, int]]:
     """The most frequent neighbour pairs that can all be replaced at once: no
     symbol stands left in one and right in another, so no two of them overlap.
     A pair of equal symbols can overlap itself and comes alone."""
-    pairs, counts = np.unique(symbols[:-1] << 32 | symbols[1:], return_counts=True)
+    # Pairs of two-byte symbols sort several times as fast as four-byte numbers.
+    bits, kind = (16, np.uint32) if symbols.max() < 1 << 16 else (32, np.int64)
+    pairs, counts = np.unique((symbols[:-1] << bits | symbols[1:]).astype(kind), return_counts=True)
     often = np.flatnonzero(counts >= LEAST_COUNT)
     often = often[np.argsort(-counts[often], kind="stable")][: 2 * PASS_RULES]
     sides: dict[int, str] = {}
     chosen = []
     for pair in pairs[often].tolist():
-        left, right = pair >> 32, pair & 0xFFFFFFFF
+        left, right = pair >> bits, pair & (1 << bits) - 1
         if left == right:
             if not chosen:
                 return [(left, right)][:room]
@@ -79,8 +81,8 @@ def compress(ids: np.ndarray) -> dict[str, bytes]:
     """Grammar of a sequence of ids: pairs are replaced until none is frequent.
 
     Symbols take two bytes; only a shard of more than 65,536 distinct ids takes four."""
-    terminals, symbols = np.unique(ids, return_inverse=True)
-    symbols = symbols.astype(np.int64)
+    numbers = np.bincount(ids) > 0  # as long as the vocabulary
+    terminals, symbols = np.flatnonzero(numbers), (np.cumsum(numbers) - 1)[ids]
     limit = 1 << 16 if len(terminals) <= 1 << 16 else 1 << 32
     rules: list[tuple[int, int]] = []
     lengths = [1] * len(terminals)
@@ -124,7 +126,7 @@ def expand(shard: dict, start: int = 0, stop: int | None = None) -> np.ndarray:
 
 
 def _shards(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer_file)
+    encoder = word_encoder(tokenizer_file)
     part, start = TaskContext.get().partitionId(), 0
     for batch in batches:
         for row, texts in text_slices(batch.column(1), SHARD_BYTES):

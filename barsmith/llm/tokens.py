@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ import pyarrow.compute as pc
 END_ID = 1
 #: Texts are worked on in slices of about this many bytes.
 SLICE_BYTES = 8 << 20
-#: Words remembered between slices; beyond that the memory starts afresh.
-KNOWN_WORDS = 400_000
+#: Words a process remembers, at some 250 bytes each; the older half makes room.
+KNOWN_WORDS = 800_000
 
 
 def default_tokenizer_file() -> str:
@@ -52,14 +53,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _ids_of(self, words: list[str]) -> list[list[int]]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_WORDS // 2:
+            self.known, self.older = {}, self.known
+        self.known.update((word, self.older[word]) for word in words if word in self.older and word not in self.known)
         new = [word for word in words if word not in self.known]
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, one.ids) for word, one in zip(new, encoded))
+        self.known.update((word, array("I", one.ids).tobytes()) for word, one in zip(new, encoded))
         return [self.known[word] for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,10 +71,16 @@ class WordEncoder:
         split = pc.ascii_split_whitespace(pieces)
         words = split.flatten().dictionary_encode()
         ids = self._ids_of(words.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         codes = words.indices.to_numpy()
         in_text = np.concatenate([[0], np.cumsum(lengths[codes])])[split.offsets.to_numpy() - split.offsets[0].as_py()]
         body = flat[ragged_take((np.cumsum(lengths) - lengths)[codes], lengths[codes])]
         ends = in_text[1:]
         return np.insert(body, ends, END_ID), np.diff(in_text) + 1
+
+
+@cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this process: tasks that follow each other share known words."""
+    return WordEncoder(tokenizer_file)
