@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import nan_to_null, strip_blanks
 from barsmith.operators.ordered import with_previous
-from barsmith.schemas import BAR_COLUMNS, KEY, LANDED_COLUMNS, VALUE_COLUMNS
+from barsmith.schemas import KEY, LANDED_COLUMNS, VALUE_COLUMNS
 
 # Longest symbol the bar table accepts, and length of the request window in days.
 MAX_SYMBOL_LENGTH = 10
@@ -194,6 +194,3 @@ def upsert_bars(stored: DataFrame, clean: DataFrame, provenance: bool = False) -
     if provenance:
         cols += [F.col(f"_b.{c}").alias(c) for c in prov_cols]
     return out.select(*KEY, *cols)
-
-
-__all__ = ["BAR_COLUMNS"]

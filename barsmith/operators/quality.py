@@ -106,11 +106,9 @@ def check_at_least_one(df: DataFrame, column: str, group_by: Sequence[str] = (),
 def check_not_constant(df: DataFrame, column: str, group_by: Sequence[str] = (), where=None) -> DataFrame:
     """Groups whose non-NULL values take exactly one distinct value."""
     agg = _pre(df, where).groupBy(*group_by).agg(
-        F.count_distinct(column).alias("distinct_values"),
-        F.max(column).alias(column),
-        F.count(F.lit(1)).alias("rows"),
+        F.min(column).alias("_least"), F.max(column).alias(column), F.count(F.lit(1)).alias("rows")
     )
-    return agg.filter(F.col("distinct_values") == 1)
+    return agg.filter(F.col("_least") == F.col(column)).drop("_least")
 
 
 def check_recency(df: DataFrame, field: str, interval: int, as_of, datepart: str = "day",
@@ -166,22 +164,22 @@ def _both_counts(df: DataFrame, other: DataFrame, group_by: Sequence[str]) -> Da
     return counts.filter((F.col("a_rows") > 0) & (F.col("b_rows") > 0))
 
 
-def check_equal_rowcount(df: DataFrame, other: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+def check_equal_rowcount(df: DataFrame, other: DataFrame, group_by: Sequence[str] = (), where=None) -> DataFrame:
     """Both row counts per group, with their absolute difference.
 
     Failures are the sum of ``difference``.
     """
-    return _both_counts(df, other, group_by).withColumn("difference", F.abs(F.col("a_rows") - F.col("b_rows")))
+    return _both_counts(_pre(df, where), other, group_by).withColumn("difference", F.abs(F.col("a_rows") - F.col("b_rows")))
 
 
-def check_fewer_rows(df: DataFrame, other: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+def check_fewer_rows(df: DataFrame, other: DataFrame, group_by: Sequence[str] = (), where=None) -> DataFrame:
     """Per group: the first count must be strictly smaller than the second.
 
     ``excess`` is the surplus when larger, 1 for a tie, else 0; failures are
     its sum.
     """
     diff = F.col("a_rows") - F.col("b_rows")
-    return _both_counts(df, other, group_by).withColumn(
+    return _both_counts(_pre(df, where), other, group_by).withColumn(
         "excess", F.when(diff > 0, diff).when(diff == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     )
 
@@ -203,19 +201,19 @@ def set_difference(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = N
     )
 
 
-def check_equality(df: DataFrame, other: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def check_equality(df: DataFrame, other: DataFrame, columns: Sequence[str] | None = None, where=None) -> DataFrame:
     """Rows of either table missing from the other (set semantics)."""
-    return set_difference(df, other, columns)
+    return set_difference(_pre(df, where), other, columns)
 
 
 def check_cardinality(df: DataFrame, column: str, to: DataFrame, field: str,
-                      left: str = "left_only", right: str = "right_only") -> DataFrame:
+                      left: str = "left_only", right: str = "right_only", where=None) -> DataFrame:
     """(value, frequency) pairs found on only one side.
 
     Both frequencies come from one union and one aggregate per value; a value
     whose counts differ gives one row per side.
     """
-    tagged = df.select(F.col(column).alias("value"), F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+    tagged = _pre(df, where).select(F.col(column).alias("value"), F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         to.select(F.col(field).alias("value"), F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
     freq = tagged.groupBy("value").agg(F.sum("_l").alias("_lf"), F.sum("_r").alias("_rf"))
@@ -232,7 +230,8 @@ def check_cardinality(df: DataFrame, column: str, to: DataFrame, field: str,
 
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by: Sequence[str] = (),
                            gaps: str = "allowed", zero_length_range_allowed: bool = False,
-                           order_tiebreak: Sequence[str] = (), split_by: Column | None = None) -> DataFrame:
+                           order_tiebreak: Sequence[str] = (), split_by: Column | None = None,
+                           where=None) -> DataFrame:
     """Ranges that invert or overlap the next range of their partition.
 
     ``lower < upper`` must hold (``<=`` with zero-length ranges allowed), and
@@ -243,6 +242,7 @@ def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by:
     split into chunks by value range of ``lower`` (or by ``split_by``), so no
     task holds them all.
     """
+    df = _pre(df, where)
     lo, hi = F.col(lower), F.col(upper)
     rule = {"allowed": hi <= F.col("_next"), "not_allowed": hi == F.col("_next"), "required": hi < F.col("_next")}
     if gaps not in rule:

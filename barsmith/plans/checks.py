@@ -143,8 +143,9 @@ def check_feed_symbols_watched(spark: SparkSession, tables_dir: str) -> DataFram
     )
     feed = feed.filter(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
     parents = watched_symbols(_watch(spark, tables_dir))
-    orphans = qc.check_relationships(feed, "symbol", parents, "symbol")
-    return orphans.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
+    # Counted first, so the join sees one row per symbol however many lines it has.
+    counted = feed.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
+    return qc.check_relationships(counted, "symbol", parents, "symbol")
 
 
 def check_window_fewer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -317,5 +317,3 @@ CHART_PRICE_AVERAGES_SQL = _chart_sql("CLOSE, MA_5, MA_20, MA_50, PRICE_TREND, M
 CHART_RSI_SQL = _chart_sql("RSI_14, RSI_SIGNAL")
 CHART_MACD_SQL = _chart_sql("MACD_LINE, SIGNAL_LINE, MACD_HISTOGRAM, MACD_SIGNAL")
 CHART_BOLLINGER_SQL = _chart_sql("CLOSE, BB_UPPER, BB_MIDDLE, BB_LOWER, BB_PERCENT_B, BB_SIGNAL, BB_SQUEEZE")
-
-__all__ = ["MART_COLUMNS"]
