@@ -70,7 +70,7 @@ class WordEncoder:
         pieces = pc.replace_substring_regex(texts, r"(\pL)([,.;:!?%$&*#)])", r"\1 \2")
         split = pc.ascii_split_whitespace(pieces)
         words = split.flatten().dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_pylist())
+        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         codes = words.indices.to_numpy()
