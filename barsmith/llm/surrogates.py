@@ -10,14 +10,31 @@ from pyspark.sql import functions as F
 
 from barsmith.session import run_dir, table_path
 
-#: What is replaced, the first kind that fits first. A person is a title with one or two names.
 MALE_TITLES, FEMALE_TITLES = r"(?:Mr\.?|Herr|Monsieur|Señor|Господин)", r"(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|Госпожа)"
+NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)*"
+#: What may stand between two digits of a phone number.
+_GAP = r"(?:[ ./-]?\(?|\)[ -]?| [/-] )"
+_DATE = r"(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][12][0-9]{3}|[12][0-9]{3}[./-][0-9]{1,2}[./-][0-9]{1,2})(?![0-9])"
+#: Phone numbers: international, with an area code in brackets, after a word for
+#: phone, with a leading zero, in the 3-3-4 form, and other groups joined by dashes.
+PHONES = [
+    rf"\+1(?:{_GAP}[0-9]){{10}}(?![0-9])",
+    rf"\+[0-9](?:{_GAP}[0-9]){{6,14}}(?![0-9])",
+    r"(?:(?<![0-9])[0-9][ -]?)?\((?!(?:19|20)[0-9]{2}\))[0-9]{2,5}\)(?:[ ./-]?[0-9]){6,9}(?![0-9])",
+    rf"(?=[0-9])(?<=\b(?iu:tel|telephone|phone|mobile|cell|fax|telefon|mobil|handy|téléphone|teléfono|móvil|тел|телефон)[.:]{{0,2}} ?)[0-9](?:{_GAP}[0-9]){{5,13}}(?![0-9])",
+    rf"(?=[0-9])(?<![0-9A-Za-z.,/-])(?!{_DATE})(?:"
+    rf"00[1-9](?:{_GAP}[0-9]){{7,13}}|0[1-9](?:{_GAP}[0-9]){{7,10}}"
+    r"|(?:[18][ .-]?)?[2-9][0-9]{2}[ .-][0-9]{3}[ .-][0-9]{2}[ .-]?[0-9]{2}"
+    r"|(?=(?:-?[0-9]){9,12}(?![0-9-]))[0-9]{2,5}(?:-[0-9]{2,8}){1,4})(?![0-9A-Za-z])",
+]
+#: What is replaced, the first kind that fits first. A person is a title with up to
+#: three names; the names are then replaced without the title too.
 ENTITIES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "phone": r"(?:\+[0-9]{1,3}[ -]?)?\([0-9]{3}\)[ -]?[0-9]{3}-[0-9]{4}|\+[0-9]{1,3}(?:[ -][0-9]{2,4}){3,4}(?![0-9])",
+    "phone": "|".join(PHONES),
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9.])",
-    "person": rf"(?:{MALE_TITLES}|{FEMALE_TITLES}) \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "person": rf"(?:{MALE_TITLES}|{FEMALE_TITLES}) {NAME}(?: {NAME}){{0,2}}",
 }
 ANY_ENTITY = "|".join(ENTITIES.values())
 #: Calling codes, which phone numbers keep, as they do a leading zero.
@@ -139,6 +156,14 @@ def assign_surrogates(items: DataFrame, key: str) -> DataFrame:
             return taken
 
 
+def _with_names(surrogates: Column) -> Column:
+    """Pattern of all entities and of the document's known names without a title."""
+    names = F.filter(F.map_keys(surrogates), lambda item: item.rlike("^(?:family|male|female):"))
+    name = F.concat(F.lit("(?:"), F.array_join(F.transform(names, lambda item: F.substring_index(item, ":", -1)), "|"), F.lit(r")(?=s?(?![\p{L}\p{M}\p{N}]))"))
+    known = F.concat(F.lit(ANY_ENTITY + r"|(?<![\p{L}\p{M}\p{N}])"), name, F.lit("(?: "), name, F.lit(")*"))
+    return F.when(F.size(names) > 0, known).otherwise(ANY_ENTITY)
+
+
 def _replaced(entity: Column, surrogates: Column) -> Column:
     """An entity with its surrogates in place. A person keeps the title."""
     names = F.split(entity, " ")
@@ -159,7 +184,9 @@ def _replaced(entity: Column, surrogates: Column) -> Column:
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Documents with surrogates in ``text`` and, last, ``n_entities`` replaced.
 
-    The same entity gets the same surrogate in every document. ``key`` should be secret: who knows it can test
+    The same entity gets the same surrogate in every document. A person named
+    with a title is replaced wherever the document has one of the names, and keeps
+    the same surrogate names there. ``key`` should be secret: who knows it can test
     guesses. Null texts and texts without an entity stay as they are. Rows that
     share a ``doc_id``, or have none, are replaced alike. Other columns are kept;
     one named ``n_entities`` is replaced.
@@ -173,7 +200,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     held = found.select(F.col("row.doc_id").alias("doc"), F.explode(F.array_distinct(items)).alias("item"))
     maps = held.join(assign_surrogates(held.select("item"), key), "item").groupBy("doc").agg(
         F.map_from_entries(F.collect_set(F.struct("item", "surrogate"))).alias("surrogates")
-    ).withColumn("pattern", F.lit(ANY_ENTITY))
+    ).withColumn("pattern", _with_names(F.col("surrogates")))
     entities = F.regexp_extract_all(text, F.col("pattern"), F.lit(0))
     parts = F.zip_with(F.split(text, F.col("pattern"), -1), F.col("entities"), lambda before, entity: F.concat(before, F.coalesce(_replaced(entity, F.col("surrogates")), F.lit(""))))
     matched = found.join(maps, F.col("row.doc_id").eqNullSafe(F.col("doc"))).withColumn("entities", entities)
