@@ -1,4 +1,4 @@
-"""Toxicity of whole texts by a word model of each class, compared per word."""
+"""Toxicity of whole texts by a model of words and word pairs for each class."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,62 +19,100 @@ from barsmith.session import table_path
 #: At most about so many labelled documents of each class are learned from.
 DOCS_PER_CLASS = 3_000
 DISCOUNT = 0.75
-#: Words count by their first bytes, so that forms of one word are learned together.
-STEM_BYTES = 5
-#: A word less telling than this log-likelihood ratio is left to the shared model.
-LEAST_RATIO = 2.0
+#: Log-likelihood ratio from which a word or pair speaks clearly for toxic.
+CLEAR_RATIO = 4.0
 TOXIC_FROM = 0.7
 
 
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of whole words, lower-cased and without punctuation, and their number in each text."""
+    return hash_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[\pP\pS]+", " "))
+
+
+def _pairs(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each word, 0 at the start of a text, and a hash of both."""
+    before = np.concatenate([[np.uint64(0)], words])[:-1] if len(words) else words
+    before[(np.cumsum(counts) - counts)[counts > 0]] = 0
+    return before, (before * np.uint64(0x9E3779B97F4A7C15)) ^ words
+
+
+def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of values in a sorted table, and whether they are there."""
+    place = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return place, table[place] == values
+
+
+def _ratios(n: np.ndarray) -> np.ndarray:
+    """Log of toxic over ordinary likelihood from counts in both classes, less a
+    discount. What that frees is dealt out by the number of classes that know each."""
+    shared, freed = (n > 0).sum(axis=1) + 0.5, np.minimum(n, DISCOUNT).sum(axis=0)
+    likelihood = (np.maximum(n - DISCOUNT, 0) + freed * (shared / shared.sum())[:, None]) / np.maximum(n.sum(axis=0), 1)
+    return np.log(likelihood[:, 1] / likelihood[:, 0]).astype(np.float32)
+
+
 @dataclass
 class ToxicityModel:
-    """Kneser-Ney models of ordinary and toxic texts over word stems.
+    """Kneser-Ney models of ordinary and toxic texts over words and word pairs.
 
-    A class counts the documents that hold a stem, less a discount. What the
-    discounts free is dealt out by the shared backoff count, the number of classes
-    that know the stem. A rare stem so gets about the same likelihood in both.
+    A class counts the documents that hold a word or pair, less a discount. What the
+    discounts free is dealt out by the shared continuation count, the number of
+    classes that know it. So a rare word gets about the same likelihood in both. A
+    word is as likely after another as their pair, compared with the first alone;
+    after words it was not seen with, it backs off to its own likelihood.
     """
 
-    stems: np.ndarray
-    ratios: np.ndarray
-    scale: tuple[float, float] = (1.0, 0.0)
+    words: np.ndarray
+    word_ratios: np.ndarray
+    pairs: np.ndarray
+    pair_ratios: np.ndarray
+    weights: tuple[float, ...] = (1.0, 1.0, 0.0)
 
     @classmethod
     def learn(cls, words: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-        stems, place = np.unique(words, return_inverse=True)
         doc = np.repeat(np.arange(len(counts)), counts)
-        place, doc = np.divmod(np.unique(place * len(counts) + doc), len(counts))
-        n = np.stack([np.bincount(place[toxic[doc] == label], minlength=len(stems)) for label in (0, 1)], axis=1)
-        shared = (n > 0).sum(axis=1) + 0.5
-        freed = np.minimum(n, DISCOUNT).sum(axis=0)
-        likelihood = (np.maximum(n - DISCOUNT, 0) + freed * (shared / shared.sum())[:, None]) / np.maximum(n.sum(axis=0), 1)
-        ratios = np.log(likelihood[:, 1] / likelihood[:, 0])
-        telling = np.abs(ratios) >= LEAST_RATIO
-        return cls(stems[telling], ratios[telling])
+
+        def learned(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found, place = np.unique(values, return_inverse=True)
+            place, holder = np.divmod(np.unique(place * len(counts) + doc), len(counts))
+            return found, _ratios(np.stack([np.bincount(place[toxic[holder] == label], minlength=len(found)) for label in (0, 1)], axis=1))
+
+        return cls(*learned(words), *learned(_pairs(words, counts)[1]))
 
     def evidence(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Log-likelihood of every text as toxic less that as ordinary, per word, on
-        a logarithmic scale, as a few words mark a long text."""
-        found = np.zeros(len(words))
-        if len(self.stems):
-            place = np.minimum(np.searchsorted(self.stems, words), len(self.stems) - 1)
-            found = np.where(self.stems[place] == words, self.ratios[place], 0)
-        sums, ends = np.concatenate([[0], np.cumsum(found)]), np.cumsum(counts)
-        return np.log(np.maximum((sums[ends] - sums[ends - counts]) / np.maximum(counts, 1), 0) + 1e-4)
+        """Two numbers for every text: its log-likelihood as toxic less that as
+        ordinary, per word, and on a logarithmic scale what words and pairs that speak
+        clearly for toxic add to it, as a few of them mark a long text."""
+        if not len(words) or not len(self.words):
+            return np.tile([0, np.log(1e-4)], (len(counts), 1))
+        before, pairs = _pairs(words, counts)
+        place, seen = _find(self.words, words)
+        single = np.where(seen, self.word_ratios[place], 0)
+        place, seen = _find(self.pairs, pairs)
+        context = np.where(before == 0, 0, np.roll(single, 1))
+        ratios = np.where(seen, self.pair_ratios[place] - context, single)
+        clear = np.maximum(single, np.where(seen, self.pair_ratios[place], 0))
+        clear = np.where(clear >= CLEAR_RATIO, clear, 0)
+        ends = np.cumsum(counts)
+
+        def mean(values: np.ndarray) -> np.ndarray:
+            sums = np.concatenate([[0], np.cumsum(values, dtype=float)])
+            return (sums[ends] - sums[ends - counts]) / np.maximum(counts, 1)
+
+        return np.stack([mean(ratios), np.log(mean(clear) + 1e-4)], axis=1)
 
     def scores(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        slope, offset = self.scale
-        return 1 / (1 + np.exp(-np.clip(slope * self.evidence(words, counts) + offset, -30, 30)))
+        inputs = np.insert(self.evidence(words, counts), 2, 1, axis=1)
+        return 1 / (1 + np.exp(-np.clip(inputs @ np.array(self.weights), -30, 30)))
 
     def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic curve from the evidence to a probability, by Newton steps."""
-        inputs = np.stack([evidence, np.ones(len(evidence))], axis=1)
-        weights = np.zeros(2)
+        inputs = np.insert(evidence, 2, 1, axis=1)
+        weights = np.zeros(3)
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-            curve = inputs.T @ (inputs * (p * (1 - p))[:, None]) + 1e-2 * np.eye(2)
+            curve = inputs.T @ (inputs * (p * (1 - p))[:, None]) + 1e-2 * np.eye(3)
             weights += np.linalg.solve(curve, inputs.T @ (toxic - p) - 1e-2 * weights)
-        self.scale = (float(weights[0]), float(weights[1]))
+        self.weights = tuple(map(float, weights))
 
 
 def train_model(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_CLASS) -> ToxicityModel | None:
@@ -87,7 +126,7 @@ def train_model(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_CL
     toxic = rows["toxic"].to_numpy().astype(int)
     if len(set(toxic)) < 2:
         return None
-    parts = [hash_words(texts, STEM_BYTES) for chunk in rows["text"].chunks for _, texts in text_slices(chunk, 2 << 20)]
+    parts = [words_of(texts) for chunk in rows["text"].chunks for _, texts in text_slices(chunk, 2 << 20)]
     words, counts = (np.concatenate(part) for part in zip(*parts))
     apart = np.arange(len(toxic)) % 5 == 0
     pick = lambda which: (words[np.repeat(which, counts)], counts[which])
@@ -105,7 +144,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in text_slices(batch.column(1), 2 << 20):
-                scores = model.scores(*hash_words(texts, STEM_BYTES)) if model else np.zeros(len(texts))
+                scores = model.scores(*words_of(texts)) if model else np.zeros(len(texts))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
