@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,10 @@ EMBEDDING = 8
 #: At most about so many documents of each language, with so many windows each, are learned from.
 DOCS_PER_LANGUAGE, WINDOWS_PER_DOC = 1_500, 3
 UNKNOWN = "und"
+#: Deviations from what is usual in its language at which a window is strange.
+STRANGE_FROM = 3.0
+#: Windows of a language, kept apart, that are needed to tell what is usual in it.
+LEAST_APART = 60
 
 
 def learn_from(column: str = "doc_id") -> Column:
@@ -56,6 +61,9 @@ class ByteNetwork:
         self.bias = np.zeros(self.filters.shape[1], np.float32)
         self.output = scale(self.filters.shape[1], len(classes), fan=self.filters.shape[1])
         self.offset = np.zeros(len(classes), np.float32)
+        self.whiten = np.eye(self.filters.shape[1])
+        self.centres = np.zeros((len(classes), self.filters.shape[1]))
+        self.usual, self.varied = np.zeros(len(classes)), np.full(len(classes), np.inf)
 
     def _spans(self, windows: np.ndarray) -> np.ndarray:
         """Embeddings of max(WIDTHS) neighbouring bytes in a row, for every place."""
@@ -68,15 +76,45 @@ class ByteNetwork:
         spans = self._spans(windows)
         return spans, (spans.reshape(-1, spans.shape[2]) @ self.filters).reshape(*spans.shape[:2], -1)
 
+    def _hidden(self, windows: np.ndarray, batch: int = 512) -> np.ndarray:
+        parts = [np.maximum(self._pooled(windows[i : i + batch])[1].max(axis=1) + self.bias, 0) for i in range(0, len(windows), batch)]
+        return np.concatenate(parts) if parts else np.zeros((0, len(self.bias)), np.float32)
+
+    def _distances(self, hidden: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Mahalanobis distance of filter outputs from the centre of a language."""
+        return np.linalg.norm(hidden @ self.whiten - self.centres[labels], axis=1)
+
+    def learn_usual(self, windows: np.ndarray, labels: np.ndarray, apart: np.ndarray) -> None:
+        """Learn where the filter outputs of each language lie and, from the windows
+        kept ``apart``, how far from there they usually are."""
+        hidden, seen = self._hidden(windows), np.unique(labels[~apart])
+        means = np.zeros_like(self.centres)
+        for k in seen:
+            means[k] = hidden[~apart & (labels == k)].mean(axis=0)
+        rest = (hidden - means[labels])[~apart]
+        spread = rest.T @ rest / max(len(rest), 1) + 1e-2 * np.eye(len(self.bias))
+        self.whiten = np.linalg.cholesky(np.linalg.inv(spread))
+        self.centres = means @ self.whiten
+        for k in seen:
+            if (chosen := apart & (labels == k)).sum() >= LEAST_APART:
+                distances = self._distances(hidden[chosen], labels[chosen])
+                self.usual[k] = np.median(distances)
+                self.varied[k] = 1.5 * np.median(np.abs(distances - self.usual[k])) + 1e-3 * self.usual[k]
+
+    def outputs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of the languages, and how much farther from the likeliest
+        one than usual each window lies, in deviations; 0 if what is usual is not known."""
+        hidden = self._hidden(windows)
+        scores = hidden @ self.output + self.offset
+        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+        best = scores.argmax(axis=1)
+        return scores / scores.sum(axis=1, keepdims=True), (self._distances(hidden, best) - self.usual[best]) / self.varied[best]
+
     def _softmax(self, pooled: np.ndarray) -> np.ndarray:
         scores = np.maximum(pooled + self.bias, 0) @ self.output + self.offset
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True)
 
-    def probabilities(self, windows: np.ndarray, batch: int = 512) -> np.ndarray:
-        parts = [self._softmax(self._pooled(windows[i : i + batch])[1].max(axis=1)) for i in range(0, len(windows), batch)]
-        return np.concatenate(parts) if parts else np.zeros((0, len(self.classes)), np.float32)
-
     def train(self, windows: np.ndarray, labels: np.ndarray, epochs: int = 6, batch: int = 128, rate: float = 0.004, seed: int = 7) -> None:
         """Adam on the cross-entropy of single windows."""
         rng = np.random.default_rng(seed)
@@ -138,14 +176,19 @@ def train_network(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> Byt
     network = ByteNetwork(sorted({row.lang for row in rows}))
     pieces = [row.piece.encode()[:WINDOW] for row in rows]
     windows = np.frombuffer(b"".join(piece.ljust(WINDOW, b"\0") for piece in pieces), np.uint8).reshape(-1, WINDOW)
-    network.train(windows, np.array([network.classes.index(row.lang) for row in rows]))
+    labels = np.array([network.classes.index(row.lang) for row in rows])
+    network.train(windows, labels)
+    whole = windows[:, -1] > 0
+    apart = np.array([zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in rows])
+    if (whole & ~apart).any():
+        network.learn_usual(windows[whole], labels[whole], apart[whole])
     return network
 
 
 def _predict(batches: Iterator[pa.RecordBatch], network: ByteNetwork | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in text_slices(batch.column(1)):
-            best, score = np.zeros(len(texts), int), np.zeros(len(texts))
+            best, score, strange = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
             readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             if network:
                 ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -153,13 +196,17 @@ def _predict(batches: Iterator[pa.RecordBatch], network: ByteNetwork | None) ->
                 sizes = np.diff(ends, prepend=0)
                 windows, lengths, text = windows_of(data, ends - sizes, sizes)
                 total = np.zeros((len(texts), len(network.classes)))
-                np.add.at(total, text, network.probabilities(windows) * lengths[:, None])
+                chances, distances = network.outputs(windows)
+                np.add.at(total, text, chances * lengths[:, None])
+                whole = np.bincount(text, lengths == WINDOW, len(texts))
+                strange = np.bincount(text, (lengths == WINDOW) & (distances >= STRANGE_FROM), len(texts)) / np.maximum(whole, 1)
+                strange[whole < 2] = 0  # one link or number can fill a window
                 mean = total / np.maximum(sizes, 1)[:, None]
                 best, score = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
             named = [network.classes[k] if network and ok else UNKNOWN for k, ok in zip(best, readable)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(texts)), pa.array(named), pa.array(np.where(readable, score, 0.0))],
-                names=["row", "lang_pred", "score"],
+                [batch.column(0).slice(row, len(texts)), pa.array(named), pa.array(np.where(readable, score, 0.0)), pa.array(strange, pa.float64())],
+                names=["row", "lang_pred", "score", "strange"],
             )
 
 
@@ -169,13 +216,15 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None, keep: list[st
 
     The whole text is cut into windows of WINDOW bytes and their probabilities are
     averaged by length. A null text or one without a letter is ``und`` with score
-    0, as is every text if there was nothing to learn from. Repeated rows are
-    predicted each.
+    0, as is every text if there was nothing to learn from. ``strange`` is the share of
+    its whole windows whose filter outputs lie far from all that is usual in the
+    likeliest language, as in other languages and junk; 0 for texts of fewer than two.
+    Repeated rows are predicted each.
     """
     row = F.struct(*[F.col(f"`{name}`") for name in keep])
     rows = docs.select(row.alias("row"), F.col("text").cast("string"))
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(lambda batches: _predict(batches, network), f"row {kind}, lang_pred string, score double")
+    return rows.mapInArrow(lambda batches: _predict(batches, network), f"row {kind}, lang_pred string, score double, strange double")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

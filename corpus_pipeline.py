@@ -13,13 +13,20 @@ from barsmith.llm import exact_copies, language, mixing, near_copies, packing
 from barsmith.session import run_dir, table_path
 
 
+#: A text is rejected if more than this share of it is strange to its language.
+MOST_STRANGE = 0.6
+
+
 def keep_recognised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a recognised language; texts without a letter go.
+    """Documents in a learned language; texts without a letter and junk go.
 
-    A low score alone rejects nothing, as clean texts in several languages have one."""
+    Without labelled languages to learn from, every text with a letter stays. A low
+    score alone rejects nothing, as clean texts in several languages have one."""
     network = language.train_network(docs.where(language.learn_from()))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     scored = language.predict_language(docs, network, docs.columns)
-    return scored.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    return scored.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("strange") <= MOST_STRANGE)).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
