@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,17 @@ def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+@cache
+def _cut_before_signs() -> str:
+    """Pattern of a letter and the punctuation after it.
+
+    Letters that normalisation turns into a letter and a mark are left out, as a
+    tokenizer joins that mark to the punctuation."""
+    letters = [sign for sign in map(chr, range(0x20000)) if category(sign)[0] == "L"]
+    with_mark = [sign for sign in letters if category(normalize("NFC", sign).lower()[-1])[0] != "L"]
+    return rf"([^\PL{''.join(with_mark)}])([,.;:!?%$&*#)])"
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer whose pieces never span white space.
 
@@ -67,7 +79,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and the number of ids of each text, which ends in END_ID."""
-        pieces = pc.replace_substring_regex(texts, r"(\pL)([,.;:!?%$&*#)])", r"\1 \2")
+        pieces = pc.replace_substring_regex(texts, _cut_before_signs(), r"\1 \2")
         split = pc.ascii_split_whitespace(pieces)
         words = split.flatten().dictionary_encode()
         ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
