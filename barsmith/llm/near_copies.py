@@ -1,24 +1,22 @@
 """Near-duplicate documents: an exact similarity join on word shingles.
 
 Documents link when the sets of their five-word shingles have a Jaccard
-similarity of at least 0.8. Two such sets, both sorted rarest first, share one of
+similarity of at least 0.8. Two such sets, both in the same order, share one of
 their first shingles (the prefix), so only documents that do are compared:
 
-1. Words are counted, and shingles sorted by their rarest word. A shingle with a
-   word that occurs once is nobody else's and leaves the prefix.
-2. Documents whose prefix holds a shingle of another document are candidates.
-   Among them shingles are counted anew, which gives sharper prefixes and leaves
-   few documents whose whole sets are needed.
-3. Documents of the same size with the same prefix form a group. Each group's
+1. Shingles are ordered by a hash, but common ones come last. Any order gives all
+   links; this one keeps passages that many documents share out of the prefixes.
+2. Equal sets become one. Prefix shingles that no other set has are dropped.
+3. Sets of the same size with the same remaining prefix form a group. Each group's
    members, and the groups that share a prefix shingle, are first compared with
    one member only. This joins large groups of copies without all their pairs.
-4. Groups that still lie in different components and whose sizes and prefix
-   places allow a link are expanded, and all these members are compared.
+4. Sets that still lie in different components and share a prefix shingle are
+   compared if their sizes, places in the prefix and signatures allow a link. A
+   signature has a bit for every 1024th of the shingles, set if their number is odd:
+   two sets differ in at least as many shingles as their signatures in bits.
 
-Texts are read anew for every count, as their sets are larger than they are.
-Counts are kept in hashed tables that are sent to every task. They grow with the
-number of documents up to a limit. Too small a table makes shingles look more
-frequent than they are, which costs time but never a link.
+Every step shuffles in proportion to the documents. What is sent to all tasks has a
+fixed limit: the common shingles, and the ids of candidates while they are few.
 """
 
 from __future__ import annotations
@@ -28,25 +26,24 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import connected_components
-from barsmith.llm.shingles import hash_words, shingle_sets, slots_of
+from barsmith.llm.shingles import hash_words, shingle_sets
 from barsmith.llm.tokens import text_slices
 from barsmith.session import run_dir, table_path
 
 #: Text of one slice; hashing takes some fifty times as much memory.
 HASHED_BYTES = 2 << 20
-#: Slots for counts (a byte each) and bits for membership, for every document.
-WORD_SLOTS, SHINGLE_SLOTS, MEMBER_BITS = 64, 128, 512
-#: Tables are for at least and at most so many documents.
-LEAST_DOCS, MOST_DOCS = 1 << 12, 1 << 22
-#: Slots whose counts travel together, as two bytes for each occurrence.
-BLOCK = 1 << 14
-HASH = np.uint64((1 << 56) - 1)
+#: A shingle is common if so many prefixes by hash alone hold it.
+COMMON = 4
+#: The most common shingles that are ordered by frequency; more would only save time.
+MOST_COMMON = 1 << 20
+#: Up to so many candidates are sent to all tasks; the texts of more are found by a join.
+MOST_SENT = 1 << 21
+SIGNATURE_BITS = 1024
 
 
 def least_overlap(n: Column, m: Column) -> Column:
@@ -58,170 +55,82 @@ def _prefix_length(n: int) -> int:
     return n - (4 * n + 4) // 5 + 1 if n else 0
 
 
-def _word_levels(docs: DataFrame, slots: int) -> Broadcast:
-    """Binary logarithm, rounded down, of the words counted in every slot; zero for one."""
+def _map_texts(docs: DataFrame, of_texts: Callable[[pa.RecordBatch, pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply a function to slices of the rows and of their texts, the last column."""
 
-    def count(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        slot, n = np.unique(slots_of(hash_words(texts)[0], slots), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(n)], names=["slot", "n"])
-
-    level = F.floor(F.log2(F.sum("n"))).cast("long")
-    levels = _map_texts(docs, count, "slot int, n long").groupBy("slot").agg(level.alias("level")).where("level > 0")
-    # Eight slots come to the driver as one number.
-    rows = levels.groupBy(F.shiftright("slot", 3).alias("place")).agg(F.sum(F.expr("shiftleft(level, 8 * (slot & 7))")).alias("packed")).toArrow()
-    packed = np.zeros(slots // 8, "<i8")
-    packed[rows["place"].to_numpy()] = rows["packed"].to_numpy()
-    return docs.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
-
-
-def _shingle_levels(docs: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarray]], slots: int) -> Broadcast:
-    """The same for the shingles in the sets that ``sets_of`` gives for texts."""
-
-    def deal(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        slot = np.sort(slots_of(np.concatenate([np.zeros(0, np.uint64), *sets_of(texts)]), slots))
-        blocks, firsts = np.unique(slot // BLOCK, return_index=True)
-        inside = np.split((slot % BLOCK).astype("<u2"), firsts[1:])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(blocks.astype(np.int32)), pa.array([part.tobytes() for part in inside[: len(blocks)]], pa.binary())], names=["block", "inside"]
-        )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, inside in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts.setdefault(block, np.zeros(BLOCK, np.int32))
-                counts[block] += np.bincount(np.frombuffer(inside, "<u2"), minlength=BLOCK).astype(np.int32)
-        levels = [np.log2(np.maximum(n, 1)).astype(np.uint8).tobytes() for n in counts.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int32()), pa.array(levels, pa.binary())], names=["block", "levels"])
-
-    rows = _map_texts(docs, deal, "block int, inside binary").repartition("block").mapInArrow(count, "block int, levels binary").toArrow()
-    levels = np.zeros((slots // BLOCK, BLOCK), np.uint8)
-    for block, packed in zip(rows["block"].to_pylist(), rows["levels"].to_pylist()):
-        levels[block] = np.frombuffer(packed, np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(levels.reshape(-1))
-
-
-def _shared_tokens(prefixes: DataFrame, bits: int) -> Broadcast:
-    """Table of the shingles in the prefixes of several sets."""
-    tokens = prefixes.select(F.explode("prefix").alias("token"), F.xxhash64("key").alias("k")).groupBy("token").agg(
-        F.min("k").alias("low"), F.max("k").alias("high")
-    ).where("low != high")
-    return _bit_table(tokens, bits)
-
-
-def _bit_table(tokens: DataFrame, bits: int) -> Broadcast:
-    """Table with two bits set for each 56-bit number ``token``."""
-    bit = F.explode(F.array(*[F.expr(f"shiftright(token, {shift}) & {bits - 1}") for shift in MEMBER_SHIFTS]))
-    rows = tokens.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).cast("int").alias("place")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("packed")
-    ).toArrow()
-    packed = np.zeros(bits // 64, "<i8")
-    packed[rows["place"].to_numpy()] = rows["packed"].to_numpy()
-    return tokens.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
-
-
-MEMBER_SHIFTS = (0, 23)
-
-
-def _in_table(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    found = np.ones(len(tokens), bool)
-    for shift in MEMBER_SHIFTS:
-        bit = (tokens >> np.uint64(shift)) & np.uint64(8 * len(table) - 1)
-        found &= (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    return found
-
-
-def _map_texts(docs: DataFrame, of_texts: Callable[[pa.Array, pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in text_slices(batch.column(1), HASHED_BYTES):
-                yield of_texts(batch.column(0).slice(row, len(texts)), texts)
+            for row, texts in text_slices(batch.column(batch.num_columns - 1), HASHED_BYTES):
+                yield of_texts(batch.slice(row, len(texts)), texts)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)
 
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)))
-
-
-def _shared_prefix(shingles: np.ndarray) -> np.ndarray:
-    """The shingles of a set's prefix that other sets can have."""
-    prefix = shingles[: _prefix_length(len(shingles))]
-    return prefix[prefix > HASH]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *parts])))
 
 
 def _key(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _profiles(docs: DataFrame, levels: Broadcast) -> DataFrame:
-    """Set size, a digest of the set as its ``key``, and the prefix of every document."""
-
-    def profile(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = shingle_sets(*hash_words(texts), levels.value)
-        sizes, keys = pa.array([len(one) for one in sets], pa.int64()), pa.array(map(_key, sets), pa.binary())
-        prefixes = _lists([_shared_prefix(one) & HASH for one in sets])
-        return pa.RecordBatch.from_arrays([doc_ids, keys, sizes, prefixes], names=["doc_id", "key", "n", "prefix"])
-
-    return _map_texts(docs, profile, "doc_id long, key binary, n long, prefix array<long>")
-
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount(shingles % SIGNATURE_BITS, minlength=SIGNATURE_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
-def _sharper_prefixes(docs: DataFrame, path: str, levels: Broadcast, shared: Broadcast, most: int) -> DataFrame:
-    """Prefixes by counts of whole shingles, of distinct sets with a shared shingle.
 
-    ``skipped`` counts the unshared shingles before ``prefix`` in a set of ``n``."""
+def _common_shingles(docs: DataFrame, path: str) -> Broadcast:
+    """Common shingles in ascending order, and the binary logarithm of each one's count."""
 
-    def sets_of(texts: pa.Array) -> list[np.ndarray]:
-        return [one for one in shingle_sets(*hash_words(texts), levels.value) if _in_table(shared.value, _shared_prefix(one) & HASH).any()]
+    def heads(_: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+        parts = [one[: _prefix_length(len(one))] for one in shingle_sets(*hash_words(texts))]
+        shingles, n = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(n)], names=["token", "n"])
 
-    sharper = _shingle_levels(docs, sets_of, SHINGLE_SLOTS * most)
+    counts = _map_texts(docs, heads, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON)
+    counts.select("token", F.floor(F.log2("n")).cast("int").alias("level")).write.parquet(f"{path}/common")
+    common = docs.sparkSession.read.parquet(f"{path}/common")
+    least, total = 0, 0
+    for level, n in sorted(common.groupBy("level").count().collect(), reverse=True):
+        total += n
+        if total > MOST_COMMON:
+            least = level + 1
+            break
+    rows = common.where(F.col("level") >= least).toArrow().sort_by("token")
+    return docs.sparkSession.sparkContext.broadcast((rows["token"].to_numpy(), rows["level"].to_numpy()))
 
-    def prefix(one: np.ndarray) -> np.ndarray:
-        ranked = np.sort(sharper.value[slots_of(one, len(sharper.value))].astype(np.uint64) << np.uint64(56) | one & HASH)
-        return _shared_prefix(ranked) & HASH
 
-    def sharpen(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = {_key(one): one for one in sets_of(texts)}
-        prefixes = [prefix(one) for one in sets.values()]
-        sizes = [len(one) for one in sets.values()]
-        skipped = [_prefix_length(n) - len(own) for n, own in zip(sizes, prefixes)]
-        columns = [pa.array(sets.keys(), pa.binary()), pa.array(sizes, pa.int64()), pa.array(skipped, pa.int64()), _lists(prefixes)]
-        return pa.RecordBatch.from_arrays(columns, names=["key", "n", "skipped", "prefix"])
+def _profiles(docs: DataFrame, common: Broadcast) -> DataFrame:
+    """Digest of each document's set as its ``key``, the set's size, prefix and signature."""
 
-    prefixes = _map_texts(docs, sharpen, "key binary, n long, skipped long, prefix array<long>").where(F.size("prefix") > 0)
-    prefixes.dropDuplicates(["key"]).write.parquet(f"{path}/prefixes")
-    sharper.destroy()
-    return docs.sparkSession.read.parquet(f"{path}/prefixes")
+    def prefix(shingles: np.ndarray) -> np.ndarray:
+        known, levels = common.value
+        at = np.minimum(np.searchsorted(known, shingles), max(len(known) - 1, 0))
+        level = np.where(known[at] == shingles, levels[at], 0) if len(known) else np.zeros(len(shingles))
+        return shingles[np.argsort(level, kind="stable")[: _prefix_length(len(shingles))]]
 
+    def profile(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+        sets = shingle_sets(*hash_words(texts))
+        sizes, keys = pa.array([len(one) for one in sets], pa.int64()), pa.array(map(_key, sets), pa.binary())
+        columns = [rows.column(0), keys, sizes, _lists(list(map(prefix, sets))), _lists(list(map(_signature, sets)))]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "prefix", "signature"])
 
-def _sets_in(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, path: str, levels: Broadcast, most: int) -> DataFrame:
-    """The whole sets ``(key, shingles)`` that ``pairs`` name, each from one document."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    chosen = profiles.join(keys, "key", "left_semi").groupBy("key").agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id"))
-    number = F.conv(F.hex(F.substring("key", 1, 7)), 16, 10).cast("long")
-    wanted = _bit_table(chosen.select((number + F.col("doc_id")).bitwiseAND(int(HASH)).alias("token")), MEMBER_BITS // 2 * most)
+    return _map_texts(docs, profile, "doc_id long, key binary, n long, prefix array<long>, signature array<long>")
 
-    def whole(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = shingle_sets(*hash_words(texts), levels.value)
-        sets_keys = [_key(one) for one in sets]
-        numbers = np.array([int.from_bytes(key[:7]) for key in sets_keys], np.uint64) + pc.fill_null(doc_ids, 0).to_numpy().astype(np.uint64)
-        found = {sets_keys[i]: sets[i] & HASH for i in np.flatnonzero(_in_table(wanted.value, numbers & HASH))}
-        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), _lists(list(found.values()))], names=["key", "shingles"])
 
-    _map_texts(docs, whole, "key binary, shingles array<long>").write.parquet(path)
-    wanted.destroy()
-    return docs.sparkSession.read.parquet(path).dropDuplicates(["key"])
+def _whole_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Shingles of the sets in ``wanted``, each from the text of its document."""
 
+    def whole(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+        sets = shingle_sets(*hash_words(texts))
+        own = np.array([_key(one) == key for one, key in zip(sets, rows.column(1).to_pylist())], bool)
+        return pa.RecordBatch.from_arrays([rows.column(0).filter(pa.array(own)), _lists([sets[i] for i in np.flatnonzero(own)])], names=["set", "shingles"])
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of keys whose whole sets are similar enough."""
-    left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(
-        shared >= least_overlap(F.size("of_a"), F.size("of_b"))
-    ).select("a", "b")
+    few = wanted.count() <= MOST_SENT
+    found = docs.alias("d").join(F.broadcast(wanted) if few else wanted, F.col("d.doc_id").eqNullSafe(F.col("of_doc")))
+    # Rows can share an id, and so a text: one of them is enough.
+    return _map_texts(found.select("set", "key", "text"), whole, "set long, shingles array<long>").dropDuplicates(["set"])
 
 
 def _may_link(one: str, other: str) -> Column:
@@ -230,51 +139,54 @@ def _may_link(one: str, other: str) -> Column:
     return after >= least_overlap(F.col(f"{one}.n"), F.col(f"{other}.n"))
 
 
-def link_sets(prefixes: DataFrame, path: str, sets_in: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Component label of every set that has a link.
-
-    ``sets_in`` gives the whole sets of pairs of keys."""
-    spark = prefixes.sparkSession
-
-    def verify(pairs: DataFrame, name: str) -> DataFrame:
-        pairs.write.parquet(f"{path}/{name}/pairs")
-        pairs = spark.read.parquet(f"{path}/{name}/pairs")
-        _verified(pairs, sets_in(pairs, f"{path}/{name}/sets")).write.parquet(f"{path}/{name}/links")
-        return spark.read.parquet(f"{path}/{name}/links")
-
-    groups = prefixes.groupBy("n", "skipped", "prefix").agg(F.min("key").alias("group"))
-    prefixes.join(groups, ["n", "skipped", "prefix"]).select("key", "group").write.parquet(f"{path}/members")
-    members = spark.read.parquet(f"{path}/members")
-    entries = groups.select("group", "n", F.posexplode("prefix").alias("at", "token"), "skipped").select(
-        "token", "group", "n", (F.col("at") + F.col("skipped")).alias("place")
-    )
+def _signatures_allow(one: str, other: str) -> Column:
+    """Whether the signatures of two sets differ in few enough bits for a link."""
+    n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
+    differing = sum(F.bit_count(F.col(f"{one}.signature")[i].bitwiseXOR(F.col(f"{other}.signature")[i])) for i in range(SIGNATURE_BITS // 64))
+    return differing <= n + m - 2 * least_overlap(n, m)
+
+
+def _link_sets(sets: DataFrame, docs: DataFrame, path: str) -> DataFrame:
+    """Component label, the smallest ``set``, of every set that has a link."""
+    spark = sets.sparkSession
+    about = sets.select("set", "n", "signature")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{name}-pairs")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        wanted = sets.join(ids, "set", "left_semi").select("set", "key", F.col("doc_id").alias("of_doc"))
+        whole = stored(_whole_sets(wanted, docs), f"{name}-sets")
+        left, right = (whole.select(F.col("set").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
+        shared = F.size(F.array_intersect("of_a", "of_b"))
+        links = pairs.join(left, "a").join(right, "b").where(shared >= least_overlap(F.size("of_a"), F.size("of_b")))
+        return stored(links.select("a", "b"), f"{name}-links")
+
+    alike = Window.partitionBy("token").orderBy("set")
+    entries = sets.select("set", "n", F.posexplode("prefix").alias("place", "token"))
+    shared = entries.select("*", F.coalesce(F.lag("set").over(alike), F.lead("set").over(alike)).alias("other")).where("other is not null")
+    entries = stored(shared.drop("other"), "entries")
+
+    prefixes = entries.groupBy("set", "n").agg(F.bit_xor(F.xxhash64("place", "token")).alias("prefix"))
+    members = stored(prefixes.select("set", F.min("set").over(Window.partitionBy("n", "prefix")).alias("group")), "members")
+    firsts = entries.join(members.where("set = group").select("set"), "set")
     # Who has most in common with the others stands first: few shingles of its own.
-    first = entries.groupBy("token").agg(F.min(F.struct("place", "n", "group")).alias("f"), F.count("*").alias("size")).where("size > 1")
-    stars = entries.alias("e").join(first.select("token", "f.*").alias("f"), "token").where(
-        (F.col("e.group") != F.col("f.group")) & _may_link("e", "f")
-    )
-    pairs = stars.select(F.col("f.group").alias("a"), F.col("e.group").alias("b")).union(
-        members.where(F.col("key") != F.col("group")).select(F.col("group").alias("a"), F.col("key").alias("b"))
-    )
-    links = verify(pairs.distinct(), "first")
+    center = firsts.groupBy("token").agg(F.min(F.struct("place", "n", "set")).alias("c")).select("token", "c.*")
+    stars = firsts.alias("e").join(center.alias("c"), "token").where((F.col("e.set") != F.col("c.set")) & _may_link("e", "c"))
+    pairs = stars.select(F.col("c.set").alias("a"), F.col("e.set").alias("b")).union(members.where("set != group").select("group", "set")).distinct()
+    one, other = (about.select(F.col("set").alias(side), F.struct("n", "signature").alias(name)) for side, name in (("a", "x"), ("b", "y")))
+    links = verified(pairs.join(one, "a").join(other, "b").where(_signatures_allow("x", "y")).select("a", "b"), "first")
     labels = connected_components(links)
-    placed = members.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
-    placed.select("key", "group", "label").write.parquet(f"{path}/placed")
-    placed = spark.read.parquet(f"{path}/placed")
-    apart = entries.join(placed.select("group", "label").distinct(), "group")
-    # An entry that no set of its list is small enough for, or a list within one component, is done.
-    reach = F.floor((F.col("n") - F.col("place")) * 9 / F.lit(4)) - F.col("n")
-    least = apart.groupBy("token").agg(F.min("n").alias("least"))
-    open_entries = apart.join(least, "token").where(reach >= F.col("least")).drop("least")
-    several = open_entries.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    open_entries = open_entries.join(several.select("token"), "token")
-    crossing = open_entries.alias("x").join(open_entries.alias("y"), "token").where((F.col("x.label") < F.col("y.label")) & _may_link("x", "y"))
-    crossing = crossing.select(
-        F.col("x.group").alias("group_a"), F.col("x.label").alias("label_a"), F.col("y.group").alias("group_b"), F.col("y.label").alias("label_b")
-    ).distinct()
-    side = lambda s: placed.select(F.col("group").alias(f"group_{s}"), F.col("label").alias(f"label_{s}"), F.col("key").alias(s))
-    rest = crossing.join(side("a"), ["group_a", "label_a"]).join(side("b"), ["group_b", "label_b"]).select("a", "b")
-    more = verify(rest, "rest")
+
+    placed = members.select("set").join(labels.withColumnRenamed("node", "set"), "set", "left").select("set", F.coalesce("label", "set").alias("label"))
+    apart = stored(entries.join(placed, "set"), "apart")
+    several = apart.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("token")
+    apart = apart.join(several, "token").join(about.select("set", "signature"), "set")
+    crossing = apart.alias("x").join(apart.alias("y"), "token").where((F.col("x.label") < F.col("y.label")) & _may_link("x", "y") & _signatures_allow("x", "y"))
+    more = verified(crossing.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), "rest")
     return labels if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -285,22 +197,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ``doc_id`` it reaches over links, itself included. A text of fewer than five
     words is one shingle. A null text, or one without words, has an empty set and
     stays alone. Repeated rows are listed each; a null ``doc_id`` can be in a
-    component but not name it, so a component of such rows has a null name. Only
-    ``doc_id`` and ``text`` are read.
+    component but not name it, so a component of such rows has a null name. An empty
+    table gives no rows. Only ``doc_id`` and ``text`` are read.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-copies")
-    most = 1 << (min(max(docs.count(), LEAST_DOCS), MOST_DOCS) - 1).bit_length()
-    levels = _word_levels(docs, WORD_SLOTS * most)
-    _profiles(docs, levels).write.parquet(f"{path}/profiles")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    common = _common_shingles(docs, path)
+    _profiles(docs, common).write.parquet(f"{path}/profiles")
+    common.destroy()
     profiles = spark.read.parquet(f"{path}/profiles")
-    shared = _shared_tokens(profiles, MEMBER_BITS * most)
-    prefixes = _sharper_prefixes(docs, path, levels, shared, most)
-    shared.destroy()
-    labels = link_sets(prefixes, path, lambda pairs, to: _sets_in(pairs, docs, profiles, to, levels, most))
-    levels.destroy()
-
-    filled = profiles.where("n > 0").select("doc_id", "n", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
-    filled = filled.select("doc_id", "n", F.coalesce("label", "key").alias("label"))
+    distinct = profiles.where("n > 0").dropDuplicates(["key"])
+    distinct.withColumn("set", F.monotonically_increasing_id()).write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
+    labels = _link_sets(sets, docs, path)
+
+    named = sets.select("key", "set").join(labels.withColumnRenamed("node", "set"), "set", "left").select("key", F.coalesce("label", "set").alias("label"))
+    filled = profiles.where("n > 0").select("doc_id", "n", "key").join(named, "key")
     names = filled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     empty = profiles.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return filled.join(names, "label").select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(empty)

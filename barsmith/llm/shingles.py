@@ -40,27 +40,14 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(words + (stops - starts).astype(np.uint64)), np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
-def slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:
-    """Places of 56-bit hashes in a table of a fixed number of slots, a power of two."""
-    return (hashes & np.uint64(slots - 1)).astype(np.int64)
+def shingle_sets(words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct shingles of each text as ascending 63-bit hashes.
 
-
-def shingle_sets(words: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> list[np.ndarray]:
-    """The distinct shingles of each text, rarest first.
-
-    A shingle is as rare as its rarest word. The number that stands for it has the
-    level of that word in its top byte, and below a hash of all its words; so sets
-    of all texts are sorted alike. A text of fewer words is one shingle.
-    """
-    rare = levels[slots_of(words, len(levels))].astype(np.uint64)
+    A text of fewer words than a shingle has is one shingle."""
     sizes = np.minimum(counts, SHINGLE_WORDS)
     firsts = np.cumsum(counts) - counts
-    padded, lows = np.append(words, np.zeros(SHINGLE_WORDS, np.uint64)), np.append(rare, np.full(SHINGLE_WORDS, 255, np.uint64))
-    hashes, least = np.zeros(len(words), np.uint64), np.full(len(words), 255, np.uint64)
-    widths = np.repeat(sizes, counts)
+    padded, hashes, widths = np.append(words, np.zeros(SHINGLE_WORDS, np.uint64)), np.zeros(len(words), np.uint64), np.repeat(sizes, counts)
     for k in range(SHINGLE_WORDS):
-        inside = k < widths
-        hashes = np.where(inside, _mixed(hashes * _STEP + padded[k : k + len(words)] + np.uint64(k + 1)), hashes)
-        least = np.where(inside, np.minimum(least, lows[k : k + len(words)]), least)
-    numbers = least << np.uint64(56) | hashes >> np.uint64(8)
+        hashes = np.where(k < widths, _mixed(hashes * _STEP + padded[k : k + len(words)] + np.uint64(k + 1)), hashes)
+    numbers = (hashes >> np.uint64(1)).astype(np.int64)
     return [np.unique(numbers[first : first + (n - size + 1 if n else 0)]) for first, n, size in zip(firsts, counts, sizes)]
