@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barsmith.session import run_dir, table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
-WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 #: Each source's documents fall into so many seeded bins; a fraction of a source
 #: is its first bins and a share of each document in the next one.
 BINS = 4_096
@@ -102,18 +101,15 @@ def mixed_sizes(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """The mix itself: each document as often as it is taken, all columns kept.
 
-    The last, partial repetition of a source can end inside documents; these come
-    with their leading words. Documents without words are not in the mix.
+    Documents come whole. So where ``mixed_sizes`` takes a share of every document in
+    a bin, that share of them is taken here, by a finer seeded hash, and a source comes
+    near its target. Documents without words are not in the mix.
     """
-    text = F.col("d.text")
-    head = F.array_join(F.slice(F.split(text, WORD_END), F.lit(1), F.col("part").cast("int")), "")
-    texts = F.concat(
-        F.when(F.col("size") > 0, F.array_repeat(text, F.col("copies"))).otherwise(F.array()),
-        F.when(F.col("part") > 0, F.array(head)).otherwise(F.array()),
-    )
-    return _placed(docs, plan, seed).select("d", F.explode(texts).alias("taken_text")).select(*[
-        F.col("taken_text").alias("text") if name == "text" else F.col(f"d.`{name}`").alias(name) for name in docs.columns
-    ])
+    placed = _placed(docs, plan, seed)
+    draw = F.pmod(F.xxhash64(F.col("d.doc_id"), F.lit(seed), F.lit("share")), F.lit(1 << 30)) / F.lit(1 << 30)
+    once_more = ((F.col("bin") == F.col("edge_bin")) & (draw < F.col("edge_share"))).cast("int")
+    copies = F.when(F.col("size") > 0, F.col("copies") + F.coalesce(once_more, F.lit(0))).otherwise(0)
+    return placed.select("d", F.explode(F.array_repeat(F.lit(1), copies))).select("d.*")
 
 
 def ranked_weights(docs: DataFrame, cycle: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
