@@ -47,11 +47,15 @@ def write_table(
 
 def table_description(spark: SparkSession, path: str) -> str | None:
     """The table description written by :func:`write_table`, if any."""
-    try:
-        rows = spark.read.text(f"{path}/_DESCRIPTION", wholetext=True).collect()
-    except Exception:
+    if not path_exists(spark, f"{path}/_DESCRIPTION"):
         return None
-    return rows[0][0] if rows else None
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(f"{path}/_DESCRIPTION")
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:

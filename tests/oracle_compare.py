@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["price_bars", "bar_feed", "price_history", "watch_entries", "events", "lineitem",
-          "pages", "customer", "supplier", "orders"]
+          "pages", "customer", "supplier", "orders", "corporate_actions"]
 
 
 def duckdb_result(sql: str, folder: str):
