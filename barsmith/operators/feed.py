@@ -158,39 +158,39 @@ def provider_revisions(clean: DataFrame, split_by: Column | None = None) -> Data
     )
 
 
+# The delivery that set a bar's values: a later one replaces it.
+PROVENANCE = {"_loaded_at": "timestamp_ntz", "_batch_id": "bigint", "_line_no": "int"}
+
+
+def delivered_bars(clean: DataFrame) -> DataFrame:
+    """Clean landed rows as bars with their provenance."""
+    origin = [F.col(c).alias(name) for c, name in zip(delivery_order(), PROVENANCE)]
+    return clean.select(*KEY, *VALUE_COLUMNS, *origin)
+
+
+def stored_bars(stored: DataFrame) -> DataFrame:
+    """Stored bars with their provenance, NULL where none is kept; NaN prices read as NULL."""
+    origin = [F.col(name) if name in stored.columns else F.lit(None).cast(kind).alias(name) for name, kind in PROVENANCE.items()]
+    values = [F.col(c) if c == "VOLUME" else nan_to_null(c).alias(c) for c in VALUE_COLUMNS]
+    return stored.select(*KEY, *values, *origin)
+
+
+def newest_bars(rows: DataFrame, provenance: bool = False) -> DataFrame:
+    """One row per (SYMBOL, DATE): that of the latest delivery.
+
+    Any delivery outranks a row without provenance; among those the greatest
+    (CLOSE, VOLUME, OPEN, MAX, MIN) stays. One ``max(struct)`` aggregate, combined
+    map-side, so rows can be reduced in parts and in any order.
+    """
+    best = F.max(F.struct(*PROVENANCE, "CLOSE", "VOLUME", "OPEN", "MAX", "MIN")).alias("_b")
+    kept = [*VALUE_COLUMNS, *(PROVENANCE if provenance else [])]
+    return rows.groupBy(*KEY).agg(best).select(*KEY, *[f"_b.{c}" for c in kept])
+
+
 def upsert_bars(stored: DataFrame, clean: DataFrame, provenance: bool = False) -> DataFrame:
     """Apply clean landed rows to the bar table: update, insert, never delete.
 
-    Stored rows and landed rows are unioned and reduced per (SYMBOL, DATE)
-    with one ``max(struct)`` aggregate: any landed row outranks the stored
-    row, later deliveries outrank earlier ones (landing time, batch, line),
-    and duplicate stored rows keep the greatest (CLOSE, VOLUME, OPEN, MAX,
-    MIN). One shuffle, combined map-side, no join. Symbols match exactly.
-
-    With ``provenance`` the winner's landing time, batch and line are kept in
-    ``_loaded_at``, ``_batch_id`` and ``_line_no``, so later files can be
-    applied in any order (a stored row carrying provenance competes on it).
+    One shuffle and no join. Symbols match exactly. With ``provenance`` the result
+    keeps it, so later files can be applied in any order.
     """
-    prov_cols = ["_loaded_at", "_batch_id", "_line_no"]
-    stored_cols = stored.columns
-    if all(c in stored_cols for c in prov_cols):
-        s_prov = [F.col(c) for c in prov_cols]
-        s_src = F.when(F.col("_loaded_at").isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    else:
-        s_prov = [F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint"), F.lit(None).cast("int")]
-        s_src = F.lit(0)
-    s = stored.select(
-        *KEY, s_src.alias("_src"), *[c.alias(n) for c, n in zip(s_prov, prov_cols)],
-        *[nan_to_null(c).alias(c) if c != "VOLUME" else F.col(c) for c in VALUE_COLUMNS],
-    )
-    b = clean.select(
-        *KEY, F.lit(1).alias("_src"), F.col("loaded_at").alias("_loaded_at"),
-        F.col("batch_id").alias("_batch_id"), F.col("line_no").alias("_line_no"), *VALUE_COLUMNS,
-    )
-    order = ["_src", *prov_cols, "CLOSE", "VOLUME", "OPEN", "MAX", "MIN"]
-    best = F.max(F.struct(*order)).alias("_b")
-    out = s.unionByName(b).groupBy(*KEY).agg(best)
-    cols = [F.col(f"_b.{c}").alias(c) for c in VALUE_COLUMNS]
-    if provenance:
-        cols += [F.col(f"_b.{c}").alias(c) for c in prov_cols]
-    return out.select(*KEY, *cols)
+    return newest_bars(stored_bars(stored).unionByName(delivered_bars(clean)), provenance)

@@ -40,7 +40,7 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if description:
-        _write_text(spark, f"{path}/_DESCRIPTION", description)
+        describe_table(spark, path, description)
     stored = spark.read.parquet(path)
     return stored.select(*df.columns)
 
@@ -58,9 +58,10 @@ def table_description(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def describe_table(spark: SparkSession, path: str, text: str) -> None:
+    """Store a table's description in its folder."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_DESCRIPTION")
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     stream = fs.create(hadoop_path, True)
     try:

@@ -1,5 +1,5 @@
 """Incremental application of landed files with Structured Streaming."""
 
-from barsmith.streaming.upsert import current_bars, start_bar_upsert
+from barsmith.streaming.upsert import compact_bars, current_bars, start_bar_upsert
 
-__all__ = ["current_bars", "start_bar_upsert"]
+__all__ = ["compact_bars", "current_bars", "start_bar_upsert"]
