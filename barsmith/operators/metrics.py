@@ -67,6 +67,32 @@ MART_COLUMN_DESCRIPTIONS = {
     "VOLATILITY_SIGNAL": "Intraday range class: above 5 percent high, below 1 percent low",
 }
 
+# Columns of the staged bars and indicator tables that the metrics table lacks.
+INDICATOR_COLUMN_DESCRIPTIONS = {
+    "DATA_QUALITY_FLAG": "Quality of the bar; only VALID ones are staged",
+    "PREV_ADJ_CLOSE": "Close of the symbol's previous row",
+    "ADJ_DAILY_CHANGE": "Close minus previous close",
+    "ADJ_DAILY_RETURN_PCT": "Change against the previous close, percent, 4 places",
+    "LOG_RETURN": "Natural logarithm of close over previous close",
+    "VOLATILITY_20D": "Deviation of daily returns over 20 rows, percent",
+    "CUMULATIVE_RETURN_PCT": "Return since the symbol's first stored close, percent",
+    "PRICE_VS_MA20_PCT": "Distance of the close from its 20-row mean, percent",
+    "AVG_GAIN_14": "Mean gain over the last 14 rows",
+    "AVG_LOSS_14": "Mean loss over the last 14 rows",
+    "RELATIVE_STRENGTH": "Mean gain over mean loss",
+    "BB_STDDEV": "Deviation of the close over 20 rows",
+}
+# Columns that mean something else in one table than in the metrics table.
+OTHER_MEANINGS = {
+    "moving_averages": {"MA_CROSS_SIGNAL": "GOLDEN_CROSS while the 5-row mean is above the 50-row mean, DEATH_CROSS while below"},
+    "macd": {"EMA_12": "Simple mean close over the last 12 rows, unrounded", "EMA_26": "Simple mean close over the last 26 rows, unrounded"},
+}
+
+
+def column_descriptions(table: str) -> dict[str, str]:
+    """Description of every column that a published table can have."""
+    return MART_COLUMN_DESCRIPTIONS | INDICATOR_COLUMN_DESCRIPTIONS | OTHER_MEANINGS.get(table, {})
+
 
 def price_trend() -> Column:
     """Raw close against the rounded MA_5, MA_20 and MA_50."""

@@ -8,8 +8,10 @@ share a scan. A predicate that evaluates to NULL passes unless stated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -315,3 +317,62 @@ def quality_report(checks: Sequence[Check], warn_after: int = 0, error_after: in
     return report.withColumns(
         {"warn": F.col("failures") > F.lit(warn_after), "error": F.col("failures") > F.lit(error_after)}
     )
+
+
+# --- many row checks in one pass ----------------------------------------------
+
+
+@dataclass
+class RowCheck:
+    """A check that each row passes or fails by itself.
+
+    ``fails`` says when; NULL passes. Failures are rows, or with ``value`` the
+    distinct values of that column in failing rows. Limits belong to the check.
+    """
+
+    name: str
+    fails: Column
+    value: str | None = None
+    labels: dict | None = None
+    warn_after: int = 0
+    error_after: int = 0
+
+
+def failing_rows(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    """Each row once for every check that it fails, from a single scan.
+
+    ``failed_check`` names the check and ``failed_value`` holds the value it counts."""
+    tags = [
+        F.when(check.fails, F.struct(F.lit(check.name).alias("failed_check"), (F.col(check.value) if check.value else F.lit(None)).cast("string").alias("failed_value")))
+        for check in checks
+    ]
+    return df.select("*", F.inline(F.array_compact(F.array(*tags))))
+
+
+def row_check_report(failing: Sequence[DataFrame], checks: Sequence[RowCheck]) -> DataFrame:
+    """One row per check, also without failures: its labels, ``failures``, ``warn`` and ``error``."""
+    names = sorted({name for check in checks for name in check.labels or {}})
+    rows = [(check.name, check.value is not None, check.warn_after, check.error_after, *[(check.labels or {}).get(name) for name in names]) for check in checks]
+    schema = "failed_check string, by_value boolean, warn_after long, error_after long" + "".join(f", {name} string" for name in names)
+    declared = failing[0].sparkSession.createDataFrame(rows, schema)
+    tags = [df.select("failed_check", "failed_value") for df in failing]
+    counts = reduce(DataFrame.unionByName, tags).groupBy("failed_check").agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("failed_value").alias("_values"))
+    failures = F.coalesce(F.when(F.col("by_value"), F.col("_values")).otherwise(F.col("_rows")), F.lit(0))
+    report = declared.join(counts, "failed_check", "left").withColumn("failures", failures)
+    return report.select(*names, *([] if "check_name" in names else [F.col("failed_check").alias("check_name")]), "failures", (F.col("failures") > F.col("warn_after")).alias("warn"), (F.col("failures") > F.col("error_after")).alias("error"))
+
+
+def grade_groups(counts: DataFrame, by: str, limits: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """Grade failure counts of every group, such as a landed file, with limits per check.
+
+    ``counts`` has one row per group and a column per check; ``limits`` gives how many
+    failures a check may have before it warns and before it is an error. Returns a row
+    per group and check with its ``status``; ``held`` is set on all rows of a group
+    with an error.
+    """
+    parts = []
+    for name, (warn_after, error_after) in limits.items():
+        status = F.when(F.col(name) > error_after, F.lit("error")).when(F.col(name) > warn_after, F.lit("warn")).otherwise(F.lit("pass"))
+        parts.append(F.struct(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("failures"), status.alias("status")))
+    held = reduce(or_, [F.col(name) > error_after for name, (_, error_after) in limits.items()])
+    return counts.select(by, F.explode(F.array(*parts)).alias("_c"), held.alias("held")).select(by, "_c.*", "held")

@@ -17,12 +17,13 @@ from barsmith.operators.bars import daily_change, intraday_range
 from barsmith.operators.metrics import TREND_LABELS
 from barsmith.operators.ordered import with_previous
 from barsmith.operators.watchlist import PLACEHOLDER_SYMBOLS, entry_symbols, watched_symbols
-from barsmith.plans.feed import LANDED_SQL, WATCH_PIECES_SQL, landed
+from barsmith.plans.feed import LANDED_SQL, WATCH_PIECES_SQL, landed, load_batch
 from barsmith.plans.indicators import build_indicator_tables, staged
 from barsmith.plans.sqlparts import MART_CTES, RAW_BARS, STAGED, nan_null
 from barsmith.schemas import PRICE_COLUMNS
 from barsmith.session import run_dir, table_path
-from barsmith.sources import read_bars, read_watch_entries, store_failures, write_table
+from barsmith.sources import read_bars, read_watch_entries, write_table
+from barsmith.sources.sinks import is_complete
 from barsmith.operators.metrics import daily_metrics
 
 # Parameters of the declared checks.
@@ -126,7 +127,12 @@ def check_feed_line_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each file's lines are split into blocks of line numbers, so one huge file
     never sits in a single task.
     """
-    lines = _feed_lines(spark, tables_dir).select("batch_id", "line_no")
+    return lost_lines(_feed_lines(spark, tables_dir))
+
+
+def lost_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose number isn't that of their file's previous line plus one."""
+    lines = lines.select("batch_id", "line_no")
     prev = with_previous(lines, ["batch_id"], ["line_no"], ["line_no"], prefix="previous_",
                          split_by=F.floor(F.col("line_no") / LINE_BLOCK))
     p = F.col("previous_line_no")
@@ -190,49 +196,50 @@ ACCEPTED = {
 }
 
 
-def declared_checks(relations: dict[str, DataFrame]) -> list[qc.Check]:
-    """The 33 checks the project declares, over named relations.
+def declared_checks(relations: dict[str, DataFrame]) -> tuple[dict[str, list[qc.RowCheck]], list[qc.Check]]:
+    """The 33 checks the project declares: row checks by relation, and those on keys.
 
     ``relations`` holds raw, staged, returns, averages, rsi, macd, bands and
     mart. Failures are NULL rows, repeated keys, distinct unaccepted values
     or rows where an expression is false (NULL operands skipped).
     """
-    checks: list[qc.Check] = []
+    row_checks: dict[str, list[qc.RowCheck]] = {name: [] for name in relations}
 
-    def add(rel, check, column, violations):
-        checks.append(qc.Check(f"{rel}.{check}.{column}", violations,
-                               labels={"relation": rel, "check_name": check, "column_name": column}))
+    def labels(rel, check, column):
+        return {"relation": rel, "check_name": check, "column_name": column}
+
+    def add(rel, check, column, fails, value=None):
+        row_checks[rel].append(qc.RowCheck(f"{rel}.{check}.{column}", fails, value, labels(rel, check, column)))
 
     def not_null(rel, *cols):
         for c in cols:
-            add(rel, "not_null", c, qc.check_not_null(relations[rel], c))
+            add(rel, "not_null", c, F.col(c).isNull())
 
     def accepted(rel, col):
-        add(rel, "accepted_values", col, qc.check_accepted_values(relations[rel], col, ACCEPTED[(rel, col)]))
+        add(rel, "accepted_values", col, ~F.col(col).isin(ACCEPTED[(rel, col)]), value=col)
 
     def expression(rel, col, expr):
-        add(rel, "expression", col, qc.check_expression(relations[rel], expr))
+        add(rel, "expression", col, ~F.expr(expr))
 
     not_null("raw", "SYMBOL", "DATE", "CLOSE")
-    add("staged", "unique", "SYMBOL,DATE", qc.check_unique(relations["staged"], ["SYMBOL", "DATE"]))
     not_null("staged", "SYMBOL", "DATE", "CLOSE", "DATA_QUALITY_FLAG", "DAILY_CHANGE_PCT")
     accepted("staged", "DATA_QUALITY_FLAG")
-    not_null("returns", "SYMBOL", "DATE")
+    for relation in ("returns", "averages", "rsi", "macd", "bands"):
+        not_null(relation, "SYMBOL", "DATE")
     expression("returns", "VOLATILITY_20D", "VOLATILITY_20D >= 0")
-    not_null("averages", "SYMBOL", "DATE")
     accepted("averages", "MA_CROSS_SIGNAL")
-    not_null("rsi", "SYMBOL", "DATE")
     expression("rsi", "RSI_14", "RSI_14 >= 0 AND RSI_14 <= 100")
     accepted("rsi", "RSI_SIGNAL")
-    not_null("macd", "SYMBOL", "DATE")
     accepted("macd", "MACD_SIGNAL")
-    not_null("bands", "SYMBOL", "DATE")
     expression("bands", "BB_UPPER", "BB_UPPER > BB_MIDDLE")
     expression("bands", "BB_LOWER", "BB_LOWER < BB_MIDDLE")
-    add("mart", "unique", "SYMBOL,DATE", qc.check_unique(relations["mart"], ["SYMBOL", "DATE"]))
     not_null("mart", "SYMBOL", "DATE", "CLOSE", "PRICE_TREND")
     accepted("mart", "PRICE_TREND")
-    return checks
+    unique = [
+        qc.Check(f"{rel}.unique.SYMBOL_DATE", qc.check_unique(relations[rel], ["SYMBOL", "DATE"]), labels=labels(rel, "unique", "SYMBOL,DATE"))
+        for rel in ("staged", "mart")
+    ]
+    return row_checks, unique
 
 
 def checked_staged(raw: DataFrame) -> DataFrame:
@@ -242,29 +249,33 @@ def checked_staged(raw: DataFrame) -> DataFrame:
     ).select(*STAGED_COLUMNS)
 
 
-def run_suite(checks: list[qc.Check], folder: str, parallelism: int = 16) -> DataFrame:
-    """Store each check's failing rows in a table of its own, then report.
+def failures_path(folder: str, check: str) -> str:
+    """Folder that holds the failing rows of a row check; there is none without any."""
+    return f"{folder}/{check.split('.')[0]}/failed_check={check}"
 
-    The writes are independent jobs and run concurrently; the report then
-    counts the stored tables in one job. Status is 'fail' when failures > 0.
-    """
-    spark = checks[0].violations.sparkSession
 
-    from barsmith.sources.sinks import is_complete
+def run_suite(relations: dict[str, DataFrame], folder: str, parallelism: int = 10) -> DataFrame:
+    """Run the declared checks, store each one's failing rows, and report.
+
+    All row checks of a relation share one scan, whose failing rows are written once,
+    split by check. The writes are independent jobs and run concurrently; the report
+    then counts the stored rows. Status is 'fail' when failures > 0.
+    """
+    spark = relations["raw"].sparkSession
+    row_checks, unique = declared_checks(relations)
 
-    def store(c: qc.Check):
-        path = f"{folder}/{c.name.replace(',', '_')}"
-        if not is_complete(spark, path):
-            store_failures(c.violations, path)
-        return path
+    def store(name: str, failing: DataFrame, *parts: str) -> DataFrame:
+        if not is_complete(spark, f"{folder}/{name}"):
+            failing.write.mode("overwrite").partitionBy(*parts).parquet(f"{folder}/{name}")
+        return spark.read.schema(failing.schema).parquet(f"{folder}/{name}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        paths = list(pool.map(store, checks))
-    stored = [
-        qc.Check(c.name, spark.read.parquet(p), c.count, c.labels) for c, p in zip(checks, paths)
-    ]
-    report = qc.quality_report(stored)
-    return report.withColumn("status", F.when(F.col("failures") > 0, F.lit("fail")).otherwise(F.lit("pass")))
+        by_row = [pool.submit(store, name, qc.failing_rows(relations[name], own), "failed_check") for name, own in row_checks.items()]
+        by_key = [pool.submit(store, check.name, check.violations) for check in unique]
+        failing, repeated = ([job.result() for job in jobs] for jobs in (by_row, by_key))
+    report = qc.row_check_report(failing, [check for own in row_checks.values() for check in own])
+    keys = qc.quality_report([qc.Check(check.name, rows, labels=check.labels) for check, rows in zip(unique, repeated)])
+    return report.unionByName(keys).withColumn("status", F.when(F.col("failures") > 0, F.lit("fail")).otherwise(F.lit("pass")))
 
 
 def suite_relations(raw: DataFrame, stage: DataFrame, tables: dict[str, DataFrame], mart: DataFrame):
@@ -281,15 +292,54 @@ def suite_relations(raw: DataFrame, stage: DataFrame, tables: dict[str, DataFram
 
 
 def price_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and store the indicator tables and mart, run the 33 checks,
-    store each check's failing rows and return the report."""
+    """Build and store the indicator tables and mart, run the 33 checks, and store each
+    check's failing rows and the report, which also says what warns and what is an error."""
     folder = run_dir(spark, "quality_suite")
     raw = _raw(spark, tables_dir)
     stage = write_table(staged(spark, tables_dir), f"{folder}/staged")
     tables = build_indicator_tables(stage, folder, include_mart=True)
     mart = tables.pop("mart")
-    checks = declared_checks(suite_relations(raw, stage, tables, mart))
-    return run_suite(checks, f"{folder}/failures").select(*SUITE_COLUMNS)
+    report = run_suite(suite_relations(raw, stage, tables, mart), f"{folder}/failures")
+    return write_table(report, f"{folder}/report", "Declared check results").select(*SUITE_COLUMNS)
+
+
+# --- a gate for landed files ------------------------------------------------------------
+
+# Failures a landed file may have per check before it warns, and before it is held back.
+FILE_LIMITS = {"missing_price": (3, 7), "high_below_low": (1, 3), "repeated_bar": (0, 0), "lost_line": (0, 10)}
+
+
+def audit_files(rows: DataFrame) -> DataFrame:
+    """Failure counts of every landed file, one row per ``batch_id``.
+
+    Lines without an open or close, lines whose high is below the low, bars on several
+    lines, and gaps in the line numbers. Each line counts once however often its file
+    landed, and no file's counts depend on another file."""
+    lines = fd.distinct_lines(rows)
+    per_bar = lines.groupBy("batch_id", "SYMBOL", "DATE").agg(
+        F.count_if(F.col("OPEN").isNull() | F.col("CLOSE").isNull()).alias("missing"),
+        F.count_if(F.col("MAX") < F.col("MIN")).alias("swapped"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    counts = per_bar.groupBy("batch_id").agg(
+        F.sum("missing").alias("missing_price"), F.sum("swapped").alias("high_below_low"), F.count_if(F.col("lines") > 1).alias("repeated_bar")
+    )
+    gaps = lost_lines(lines).groupBy("batch_id").agg(F.count(F.lit(1)).alias("gaps"))
+    return counts.join(gaps, "batch_id", "left").withColumn("lost_line", F.coalesce("gaps", F.lit(0)))
+
+
+def load_audited_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load only the landed files that pass the audit; return the audit report.
+
+    Writes the report, all lines of held files for review, and the bar table with the
+    other files applied."""
+    folder = run_dir(spark, "audited_load")
+    rows = landed(spark, tables_dir)
+    report = write_table(qc.grade_groups(audit_files(rows), "batch_id", FILE_LIMITS), f"{folder}/audit", "Audit of landed files")
+    held = report.where("held").select("batch_id").distinct()
+    write_table(rows.join(held, "batch_id", "left_semi"), f"{folder}/held", "Lines of landed files held back for review")
+    load_batch(_bars(spark, tables_dir), rows.join(held, "batch_id", "left_anti"), f"{folder}/load")
+    return report
 
 
 # --- the same results in SQL -------------------------------------------------------
@@ -436,3 +486,20 @@ FROM ({body})"""
 
 
 FEED_QUALITY_REPORT_SQL = _feed_report_sql()
+
+_GRADES_SQL = " UNION ALL ".join(
+    f"SELECT batch_id, '{name}' AS check_name, {name} AS failures, "
+    f"CASE WHEN {name} > {error} THEN 'error' WHEN {name} > {warn} THEN 'warn' ELSE 'pass' END AS status FROM counts"
+    for name, (warn, error) in FILE_LIMITS.items()
+)
+LOAD_AUDITED_FILES_SQL = f"""WITH {LANDED_SQL},
+once AS (SELECT DISTINCT ON (batch_id, line_no) * FROM landed),
+numbered AS (SELECT *, lag(line_no) OVER (PARTITION BY batch_id ORDER BY line_no) AS before FROM once),
+counts AS (
+  SELECT batch_id, count(*) FILTER (OPEN IS NULL OR CLOSE IS NULL) AS missing_price, count(*) FILTER (MAX < MIN) AS high_below_low,
+    (SELECT count(*) FROM (SELECT 1 FROM once o WHERE o.batch_id = n.batch_id GROUP BY SYMBOL, DATE HAVING count(*) > 1)) AS repeated_bar,
+    count(*) FILTER (line_no <> before + 1) AS lost_line
+  FROM numbered n GROUP BY batch_id
+),
+graded AS ({_GRADES_SQL})
+SELECT *, bool_or(status = 'error') OVER (PARTITION BY batch_id) AS held FROM graded"""

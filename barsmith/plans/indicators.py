@@ -4,6 +4,7 @@ table and the datasets read from it."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,14 @@ from barsmith.operators.metrics import (
     MART_COLUMNS,
     MART_DESCRIPTION,
     all_indicators,
+    column_descriptions,
     daily_metrics,
     indicator_series,
     join_indicators,
     latest_signals,
     project_indicators,
 )
+from barsmith.operators.reshape import profile_columns
 from barsmith.plans.sqlparts import MART_CTES, SER, STAGED, dec, rnd, w
 from barsmith.session import run_dir, table_path
 from barsmith.sources import publish_view, read_bars, write_table
@@ -101,7 +104,7 @@ STAGE_DAILY_BARS_SQL = f"WITH {STAGED} SELECT * FROM staged"
 
 
 def _write_indicator(spark: SparkSession, name: str, df: DataFrame, description: str) -> DataFrame:
-    return write_table(df, f"{run_dir(spark, name)}/{name}", description)
+    return write_table(df, f"{run_dir(spark, name)}/{name}", description, column_descriptions(name))
 
 
 def moving_average_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,13 +252,27 @@ def build_indicator_tables(
             return write_mart(project_indicators(wide, "mart"), path)
         if done(path):
             return spark.read.parquet(path)
-        return write_table(project_indicators(wide, name), path, INDICATOR_DESCRIPTIONS[name])
+        return write_table(project_indicators(wide, name), path, INDICATOR_DESCRIPTIONS[name], column_descriptions(name))
 
     names = list(INDICATOR_DESCRIPTIONS) + (["mart"] if include_mart else [])
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         return dict(zip(names, pool.map(build, names)))
 
 
+# Published name of each relation and the name of its stored table.
+PUBLISHED = {"staged": "staged", "returns": "daily_returns", "averages": "moving_averages", "rsi": "rsi", "macd": "macd", "bands": "bollinger", "mart": "mart"}
+
+
+def describe_metric_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data dictionary of the published tables, for whoever builds dashboards on them.
+
+    Builds and stores all seven with their descriptions, then profiles each in one scan."""
+    folder = run_dir(spark, "dictionary")
+    stage = write_table(staged(spark, tables_dir), f"{folder}/staged", "Staged valid bars", column_descriptions("staged"))
+    tables = build_indicator_tables(stage, folder, include_mart=True) | {"staged": stage}
+    return reduce(DataFrame.unionByName, [profile_columns(tables[stored], name) for name, stored in PUBLISHED.items()])
+
+
 def mart_from_indicator_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The join route: store five indicator tables, left-join four onto staged bars.
 

@@ -4,7 +4,12 @@ import pytest
 from conftest import data_dir
 from oracle_compare import assert_matches
 
+from pyspark.sql import functions as F
+
+from barsmith.operators.feed import clean_rows, upsert_bars
 from barsmith.plans import checks, jobs
+from barsmith.plans.feed import landed
+from barsmith.session import run_dir
 
 KEY = ["relation", "check_name", "column_name"]
 
@@ -19,30 +24,41 @@ def test_quality_suite_matches_sql(spark, scale):
 
 def test_suite_stores_failing_rows(spark):
     """Every failing check has a stored table with exactly that many failures."""
-    from barsmith.operators import quality as qc
-
     folder = data_dir("odd")
     raw = checks._raw(spark, folder)
     raw = raw.unionByName(raw.limit(1).withColumn("CLOSE", raw.CLOSE * 0 + None))
     stage = checks.checked_staged(raw)
-    mart_like = stage.select("SYMBOL", "DATE", "CLOSE")
-    relations = {r: mart_like for r in ("returns", "averages", "rsi", "macd", "bands")}
-    relations.update(raw=raw, staged=stage)
-    relations["mart"] = mart_like
-    chosen = [
-        qc.Check("raw.not_null.CLOSE", qc.check_not_null(raw, "CLOSE")),
-        qc.Check("staged.unique", qc.check_unique(stage, ["SYMBOL", "DATE"])),
-    ]
-    from barsmith.session import run_dir
-
-    folder_out = run_dir(spark, "suite_test")
-    report = {r.check_name: r for r in checks.run_suite(chosen, folder_out).collect()}
-    nulls = raw.filter("CLOSE IS NULL").count()
-    assert nulls >= 1
-    assert report["raw.not_null.CLOSE"].failures == nulls
-    assert report["raw.not_null.CLOSE"].status == "fail"
-    stored = spark.read.parquet(f"{folder_out}/raw.not_null.CLOSE")
-    assert stored.count() == nulls
+    made = {name: F.lit(0.0) for name in ("VOLATILITY_20D", "RSI_14", "BB_UPPER", "BB_MIDDLE", "BB_LOWER")}
+    labels = {name: F.when(F.col("VOLUME") % 2 == 0, F.lit("UNHEARD_OF")).otherwise(F.lit("NEUTRAL")) for name in ("MA_CROSS_SIGNAL", "RSI_SIGNAL", "MACD_SIGNAL")}
+    wide = stage.withColumns({**made, **labels, "PRICE_TREND": F.lit("SIDEWAYS")})
+    relations = {name: wide for name in ("returns", "averages", "rsi", "macd", "bands", "mart")} | {"raw": raw, "staged": stage}
+    out = run_dir(spark, "suite_test")
+    report = {(row.relation, row.check_name, row.column_name): row for row in checks.run_suite(relations, out).collect()}
+    assert len(report) == 33
+    nulls, rows = raw.where("CLOSE IS NULL").count(), stage.count()
+    null_close = report["raw", "not_null", "CLOSE"]
+    assert null_close.failures == nulls >= 1 and null_close.warn and null_close.error and null_close.status == "fail"
+    assert spark.read.parquet(checks.failures_path(out, "raw.not_null.CLOSE")).count() == nulls
+    # Equal bands fail on every row; of unaccepted values each counts once.
+    assert report["bands", "expression", "BB_UPPER"].failures == report["bands", "expression", "BB_LOWER"].failures == rows
+    assert report["rsi", "accepted_values", "RSI_SIGNAL"].failures == 1
+    assert report["mart", "accepted_values", "PRICE_TREND"].status == "pass"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audit_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_matches(checks.load_audited_files(spark, folder), checks.LOAD_AUDITED_FILES_SQL, folder, key=["batch_id", "check_name"], tie_share=0)
+
+
+def test_held_files_are_kept_for_review_and_not_loaded(spark):
+    folder = data_dir("sf0.01")
+    report = checks.load_audited_files(spark, folder)
+    held = [row.batch_id for row in report.where("held").select("batch_id").distinct().collect()]
+    root = report.inputFiles()[0].rsplit("/audit/", 1)[0]
+    rows = landed(spark, folder)
+    assert held and spark.read.parquet(f"{root}/held").count() == rows.where(F.col("batch_id").isin(held)).count()
+    _same(spark.read.parquet(f"{root}/load/bars"), upsert_bars(checks._bars(spark, folder), clean_rows(rows.where(~F.col("batch_id").isin(held)))))
 
 
 def _same(a, b):
@@ -56,7 +72,7 @@ def test_daily_run_matches_its_parts_and_reruns_unchanged(spark):
     from barsmith.operators.bars import stage_bars
     from barsmith.operators.metrics import daily_metrics
     from barsmith.plans import feed, history
-    from barsmith.session import run_dir, table_path
+    from barsmith.session import table_path
 
     folder = data_dir("odd")
     root = run_dir(spark, "daily_run_test")
