@@ -13,10 +13,12 @@ spaces first and every distinct piece is encoded and aligned once.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ ALSO_WHITE = "\u180e\u200b\ufeff"
 
 def shared_cuts(ends_a: list[int], ends_b: list[int]) -> list[int]:
     """Ends that both ascending lists hold, their common last one included."""
-    cuts, open_intervals = ends_a[-1:], [(0, len(ends_a) - 1, 0, ends_a[-1] if ends_a else 0)]
+    cuts, open_intervals = ends_a[-1:], [(0, len(ends_a) - 1, 0, ends_a[-1])] if len(ends_a) > 1 else []
     while open_intervals:
         first, last, start, stop = open_intervals.pop()
         # Candidates are ends_a[first:last], taken by their distance to the middle.
@@ -51,7 +53,10 @@ def shared_cuts(ends_a: list[int], ends_b: list[int]) -> list[int]:
             place = bisect_left(ends_b, end)
             if ends_b[place] == end:
                 cuts.append(end)
-                open_intervals += [(first, at, start, end), (at + 1, last, end, stop)]
+                if first < at:
+                    open_intervals.append((first, at, start, end))
+                if at + 1 < last:
+                    open_intervals.append((at + 1, last, end, stop))
                 break
     return sorted(cuts)
 
@@ -67,7 +72,7 @@ def overlaps(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
 
 
 class Piece:
-    """Tokens of a piece of text in both tokenizers, its groups as text, and its links."""
+    """Tokens of a piece of text in both tokenizers, its groups as text, and its links as 64-bit numbers."""
 
     __slots__ = ("n_a", "n_b", "n_groups", "groups", "links")
 
@@ -76,10 +81,10 @@ class Piece:
         groups, i, j = [], 0, 0
         for cut in cuts:
             to_i, to_j = bisect_left(ends_a, cut, i) + 1, bisect_left(ends_b, cut, j) + 1
-            groups.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
+            groups.append(",".join(map(str, a[i:to_i])) + "|" + ",".join(map(str, b[j:to_j])))
             i, j = to_i, to_j
         self.n_a, self.n_b, self.n_groups, self.groups = len(a), len(b), len(cuts), ";".join(groups)
-        self.links = np.array([a[i] << 32 | b[j] for i, j in overlaps(ends_a, ends_b)], np.int64)
+        self.links = array("q", [a[i] << 32 | b[j] for i, j in overlaps(ends_a, ends_b)]).tobytes()
 
 
 class Aligner:
@@ -102,11 +107,10 @@ class Aligner:
         self.older: dict[str, Piece | None] = {}
 
     def _piece(self, text: bytes, a: list[int], b: list[int]) -> Piece | None:
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+        parts_a, parts_b = list(map(self.bytes_a.__getitem__, a)), list(map(self.bytes_b.__getitem__, b))
         if b"".join(parts_a) != text or b"".join(parts_b) != text:
             return None
-        ends_a, ends_b = (np.cumsum([len(part) for part in parts]).tolist() for parts in (parts_a, parts_b))
-        return Piece(a, b, ends_a, ends_b)
+        return Piece(a, b, list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
 
     def pieces(self, texts: list[str]) -> list[Piece | None]:
         """Each text with a space before it; None where tokens don't give back its bytes."""
@@ -171,9 +175,9 @@ def _block_of_texts(block: int, doc_ids: pa.Array, texts: list[str], align: Alig
     of_texts, codes = _coded(texts)
     pieces = align.pieces(list(codes))
     usable = np.array([piece is not None for piece in pieces])
-    sizes = np.array([(piece.n_a, piece.n_b, piece.n_groups, len(piece.links)) if piece else (0, 0, 0, 0) for piece in pieces])
+    sizes = np.array([(piece.n_a, piece.n_b, piece.n_groups, len(piece.links) // 8) if piece else (0, 0, 0, 0) for piece in pieces])
     groups = [piece.groups if piece else "" for piece in pieces]
-    links, place = np.unique(np.concatenate([np.zeros(0, np.int64), *[piece.links for piece in pieces if piece]]), return_inverse=True)
+    links, place = np.unique(np.frombuffer(b"".join([piece.links for piece in pieces if piece]), np.int64), return_inverse=True)
     starts, counts = np.cumsum(sizes[:, 3]) - sizes[:, 3], np.zeros(len(links), np.int64)
     rows = []
     for text, own in zip(texts, of_texts):
