@@ -14,6 +14,10 @@ CASES = [
     ("bollinger_table", q.bollinger_table, q.BOLLINGER_TABLE_SQL),
     ("daily_returns_table", q.daily_returns_table, q.DAILY_RETURNS_TABLE_SQL),
     ("daily_metrics_mart", q.daily_metrics_mart, q.DAILY_METRICS_MART_SQL),
+    ("mart_from_indicator_tables", q.mart_from_indicator_tables, q.DAILY_METRICS_MART_SQL),
+    ("chart_price_averages", q.chart_price_averages, q.CHART_PRICE_AVERAGES_SQL),
+    ("chart_rsi", q.chart_rsi, q.CHART_RSI_SQL),
+    ("chart_macd", q.chart_macd, q.CHART_MACD_SQL),
     ("latest_signals", q.latest_signals_query, q.LATEST_SIGNALS_SQL),
     ("chart_bollinger", q.chart_bollinger, q.CHART_BOLLINGER_SQL),
 ]
