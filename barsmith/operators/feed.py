@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import nan_to_null, strip_blanks
@@ -16,6 +16,12 @@ REQUEST_WINDOW_DAYS = 180
 # Reasons a landed row cannot enter the bar table, in the order they are tested.
 REJECT_REASONS = ["MISSING_SYMBOL", "SYMBOL_TOO_LONG", "MISSING_OPEN_OR_CLOSE", "OUTSIDE_WINDOW"]
 
+# A landed close this many times above or below the median of its neighbours is a spike.
+SPIKE_FACTOR = 5
+# Neighbours on each side, and lines of a symbol that a file needs to be judged at all.
+SPIKE_NEIGHBOURS = 5
+SPIKE_LEAST_LINES = 3
+
 
 def normalize_symbol(c) -> Column:
     """Trim white space and upper-case; other characters are kept."""
@@ -110,6 +116,22 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["batch_id", "line_no"])
 
 
+def mark_spikes(clean: DataFrame) -> DataFrame:
+    """Clean lines with ``expected_close``, the median of the line and its neighbours in
+    the same file, and ``held``, true where the close is far off it.
+
+    A file holds a symbol's request window at most, so its lines of one symbol are few
+    however many files land. Copies of a line count once.
+    """
+    lines = distinct_lines(clean)
+    group = Window.partitionBy("batch_id", "SYMBOL")
+    near = group.orderBy("DATE", "line_no").rowsBetween(-SPIKE_NEIGHBOURS, SPIKE_NEIGHBOURS)
+    lines = lines.withColumns({"expected_close": F.percentile("CLOSE", F.lit(0.5)).over(near), "_lines": F.count(F.lit(1)).over(group)})
+    low, high = F.col("expected_close") / SPIKE_FACTOR, F.col("expected_close") * SPIKE_FACTOR
+    spike = (F.col("CLOSE") < low) | (F.col("CLOSE") > high)
+    return lines.withColumn("held", spike & (F.col("_lines") >= SPIKE_LEAST_LINES)).drop("_lines")
+
+
 def load_counts(landed: DataFrame) -> DataFrame:
     """Per landed file: lines read, lines rejected, lines sent to the upsert.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.operators import feed as fd
 from barsmith.operators.calendar import lookback_window, missing_weekdays
@@ -88,6 +89,21 @@ def load_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out["bars"]
 
 
+def load_screened_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load that holds back price spikes: the held lines, beside the close loaded instead.
+
+    Writes all judged lines, a table of the held ones for review, and the new bar table."""
+    folder = run_dir(spark, "screened_load")
+    marked = fd.mark_spikes(clean_landed_bars(spark, tables_dir))
+    lines = write_table(marked, f"{folder}/lines", "Landed lines with the close expected from their neighbours")
+    held = write_table(lines.where("held"), f"{folder}/held", "Landed lines held back for review")
+    stored = read_bars(spark, table_path(tables_dir, "price_bars"))
+    bars = write_table(fd.upsert_bars(stored, lines.where("not held")), f"{folder}/bars", "Daily price bars")
+    loaded = bars.select("SYMBOL", "DATE", F.col("CLOSE").alias("loaded_close"))
+    held = held.select("batch_id", "line_no", "SYMBOL", "DATE", "CLOSE", "expected_close")
+    return held.join(loaded, ["SYMBOL", "DATE"], "left").select(*held.columns, "loaded_close")
+
+
 def _watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_watch_entries(spark, table_path(tables_dir, "watch_entries"))
 
@@ -177,6 +193,21 @@ SELECT * FROM winners
 UNION ALL
 SELECT s.* FROM one_stored s ANTI JOIN winners w ON s.SYMBOL = w.SYMBOL AND s.DATE = w.DATE"""
 
+LOAD_SCREENED_BARS_SQL = f"""WITH {LANDED_SQL},
+lines AS (SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY batch_id, line_no) = 1),
+marked AS (
+  SELECT *, count(*) OVER (PARTITION BY batch_id, SYMBOL) AS n,
+    median(CLOSE) OVER (PARTITION BY batch_id, SYMBOL ORDER BY DATE, line_no ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS expected_close
+  FROM lines
+),
+judged AS (SELECT *, n >= 3 AND (CLOSE < expected_close / 5 OR CLOSE > expected_close * 5) AS held FROM marked),
+applied AS (
+  SELECT SYMBOL, DATE, arg_max(CLOSE, (loaded_at, batch_id, line_no)) AS CLOSE FROM judged WHERE NOT held GROUP BY ALL
+),
+stored AS (SELECT SYMBOL, DATE, max({nan_null('CLOSE')}) AS CLOSE FROM price_bars GROUP BY ALL)
+SELECT batch_id, line_no, SYMBOL, DATE, h.CLOSE, expected_close, coalesce(a.CLOSE, s.CLOSE) AS loaded_close
+FROM judged h LEFT JOIN applied a USING (SYMBOL, DATE) LEFT JOIN stored s USING (SYMBOL, DATE) WHERE held"""
+
 WATCH_PIECES_SQL = """pieces AS (
   SELECT entry_id, list_name, added_at,
          upper(regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS symbol
