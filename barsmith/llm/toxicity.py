@@ -18,9 +18,13 @@ from barsmith.session import table_path
 
 #: At most about so many labelled documents of each class are learned from.
 DOCS_PER_CLASS = 3_000
-DISCOUNT = 0.75
-#: Log-likelihood ratio from which a word or pair speaks clearly for toxic.
-CLEAR_RATIO = 4.0
+#: Taken off the count of every word and every word pair of a class, and dealt out by the
+#: backoff. A pair needs more than its discount to count, as copied passages repeat pairs.
+DISCOUNT, PAIR_DISCOUNT = 0.75, 30
+#: Words that every word is taken to follow, besides those it was seen to follow.
+LEAST_FOLLOWED = 100
+#: Expected share of toxic words in a toxic text; the others are as in ordinary texts.
+TOXIC_SHARE = 0.01
 TOXIC_FROM = 0.7
 
 
@@ -42,77 +46,78 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place, table[place] == values
 
 
-def _ratios(n: np.ndarray) -> np.ndarray:
-    """Log of toxic over ordinary likelihood from counts in both classes, less a
-    discount. What that frees is dealt out by the number of classes that know each."""
-    shared, freed = (n > 0).sum(axis=1) + 0.5, np.minimum(n, DISCOUNT).sum(axis=0)
-    likelihood = (np.maximum(n - DISCOUNT, 0) + freed * (shared / shared.sum())[:, None]) / np.maximum(n.sum(axis=0), 1)
-    return np.log(likelihood[:, 1] / likelihood[:, 0]).astype(np.float32)
-
-
 @dataclass
 class ToxicityModel:
     """Kneser-Ney models of ordinary and toxic texts over words and word pairs.
 
-    A class counts the documents that hold a word or pair, less a discount. What the
-    discounts free is dealt out by the shared continuation count, the number of
-    classes that know it. So a rare word gets about the same likelihood in both. A
-    word is as likely after another as their pair, compared with the first alone;
-    after words it was not seen with, it backs off to its own likelihood.
+    A word is as likely after another as their pair was seen in the class, less a
+    discount. What the discounts free is dealt out by the word's likelihood in the
+    class, which frees a share again: that goes by the number of different words it
+    follows in all texts, a count that both classes share. So rare expressions are
+    about as likely in both. The models are compared by log ratios, toxic over ordinary.
     """
 
     words: np.ndarray
     word_ratios: np.ndarray
+    backoff_ratios: np.ndarray
     pairs: np.ndarray
     pair_ratios: np.ndarray
-    weights: tuple[float, ...] = (1.0, 1.0, 0.0)
+    weights: tuple[float, float] = (1.0, 0.0)
 
     @classmethod
     def learn(cls, words: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-        doc = np.repeat(np.arange(len(counts)), counts)
-
-        def learned(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            found, place = np.unique(values, return_inverse=True)
-            place, holder = np.divmod(np.unique(place * len(counts) + doc), len(counts))
-            return found, _ratios(np.stack([np.bincount(place[toxic[holder] == label], minlength=len(found)) for label in (0, 1)], axis=1))
-
-        return cls(*learned(words), *learned(_pairs(words, counts)[1]))
+        label = np.repeat(toxic, counts)
+        before, pairs = _pairs(words, counts)
+        known = np.unique(np.append(words, np.uint64(0)))  # 0 comes before the first word
+        found, first, place = np.unique(pairs, return_index=True, return_inverse=True)
+        word, prior = np.searchsorted(known, words), np.searchsorted(known, before[first])
+        ending = word[first]
+        followed = np.bincount(ending, minlength=len(known)) + LEAST_FOLLOWED
+        singles, backoffs, doubles, seen = [], [], [], np.zeros(len(found), bool)
+        for kind in (0, 1):
+            n = np.bincount(word[label == kind], minlength=len(known))
+            freed = np.minimum(n, DISCOUNT).sum()
+            single = (np.maximum(n - DISCOUNT, 0) + freed * followed / followed.sum()) / max(n.sum(), 1)
+            n = np.bincount(place[label == kind], minlength=len(found))
+            total = np.bincount(prior, n, minlength=len(known))
+            freed = np.bincount(prior, np.minimum(n, PAIR_DISCOUNT), minlength=len(known))
+            backoff = np.where(total > 0, freed / np.maximum(total, 1), 1)
+            singles.append(single)
+            backoffs.append(backoff)
+            doubles.append(np.maximum(n - PAIR_DISCOUNT, 0) / np.maximum(total, 1)[prior] + backoff[prior] * single[ending])
+            seen |= n > PAIR_DISCOUNT
+        ratio = lambda both: np.log(both[1] / both[0]).astype(np.float32)
+        return cls(known, ratio(singles), ratio(backoffs), found[seen], ratio(doubles)[seen])
 
     def evidence(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Two numbers for every text: its log-likelihood as toxic less that as
-        ordinary, per word, and on a logarithmic scale what words and pairs that speak
-        clearly for toxic add to it, as a few of them mark a long text."""
-        if not len(words) or not len(self.words):
-            return np.tile([0, np.log(1e-4)], (len(counts), 1))
+        """Log-likelihood of every text as toxic less that as ordinary, per word, on a
+        logarithmic scale. In a toxic text each word is toxic with a small chance, so
+        that the many ordinary words of a long text don't drown the few that matter."""
         before, pairs = _pairs(words, counts)
-        place, seen = _find(self.words, words)
-        single = np.where(seen, self.word_ratios[place], 0)
-        place, seen = _find(self.pairs, pairs)
-        context = np.where(before == 0, 0, np.roll(single, 1))
-        ratios = np.where(seen, self.pair_ratios[place] - context, single)
-        clear = np.maximum(single, np.where(seen, self.pair_ratios[place], 0))
-        clear = np.where(clear >= CLEAR_RATIO, clear, 0)
+        place, known = _find(self.words, words)
+        prior, follows = _find(self.words, before)
+        ratios = np.where(known, self.word_ratios[place] + np.where(follows, self.backoff_ratios[prior], 0), 0)
+        if len(self.pairs):
+            place, known = _find(self.pairs, pairs)
+            ratios = np.where(known, self.pair_ratios[place], ratios)
+        odds = TOXIC_SHARE / (1 - TOXIC_SHARE)
+        sums = np.concatenate([[0], np.cumsum(np.log1p(odds * np.exp(ratios.astype(float))))])
         ends = np.cumsum(counts)
-
-        def mean(values: np.ndarray) -> np.ndarray:
-            sums = np.concatenate([[0], np.cumsum(values, dtype=float)])
-            return (sums[ends] - sums[ends - counts]) / np.maximum(counts, 1)
-
-        return np.stack([mean(ratios), np.log(mean(clear) + 1e-4)], axis=1)
+        return np.log(np.where(counts > 0, (sums[ends] - sums[ends - counts]) / np.maximum(counts, 1), np.log1p(odds)))
 
     def scores(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        inputs = np.insert(self.evidence(words, counts), 2, 1, axis=1)
-        return 1 / (1 + np.exp(-np.clip(inputs @ np.array(self.weights), -30, 30)))
+        slope, shift = self.weights
+        return 1 / (1 + np.exp(-np.clip(slope * self.evidence(words, counts) + shift, -30, 30)))
 
     def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic curve from the evidence to a probability, by Newton steps."""
-        inputs = np.insert(evidence, 2, 1, axis=1)
-        weights = np.zeros(3)
+        middle = evidence.mean()
+        inputs, weights = np.stack([evidence - middle, np.ones(len(evidence))], axis=1), np.zeros(2)
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-            curve = inputs.T @ (inputs * (p * (1 - p))[:, None]) + 1e-2 * np.eye(3)
+            curve = inputs.T @ (inputs * (p * (1 - p))[:, None]) + 1e-2 * np.eye(2)
             weights += np.linalg.solve(curve, inputs.T @ (toxic - p) - 1e-2 * weights)
-        self.weights = tuple(map(float, weights))
+        self.weights = float(weights[0]), float(weights[1] - weights[0] * middle)
 
 
 def train_model(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_CLASS) -> ToxicityModel | None:
