@@ -20,13 +20,16 @@ KNOWN_FORMS = [
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
 #: Strings that are scored by the character models.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Mean log-likelihood ratio per character from which a string counts as random.
-LEAST_RATIO = 0.5
+CANDIDATE = r"[A-Za-z0-9+/_=-]{12,}"
+#: Log-likelihood ratio from which a string counts as random, as if one string in some
+#: 20,000 were. It is that of the whole string, so a short one has to look more random.
+LEAST_RATIO = 10.0
 #: Pairs that the frequency of the second character is worth beside those counted.
 BACKOFF = 5
 #: About so many documents give words to learn from, and as many random strings.
-SAMPLE_DOCS = 2_000
+SAMPLE_DOCS = 500
+#: Whole words, not the letters of a longer code.
+WORD = r"(?<![A-Za-z0-9+/=])[A-Za-z][a-z]+(?![A-Za-z0-9+/=])"
 _SPANS = "array<struct<start:int, rank:int, stop:int, found:string>>"
 
 
@@ -49,13 +52,24 @@ def _spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Col
 
 
 def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Samples ``(string, random)`` to learn from: words of a hashed choice of about
-    ``sample_docs`` documents, and digests of their ids, written in three ways."""
+    """Samples ``(string, random)`` to learn from, of a hashed choice of documents.
+
+    Ordinary are names, constants and paths made of the documents' different words, and
+    dates, numbers and ruled lines. Random are digests, written in four ways."""
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count()))) < sample_docs)
-    words = chosen.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))).alias("string"), F.lit(False).alias("random"))
-    digest = F.sha2(F.col("doc_id").cast("string"), 256)
-    random = F.array(digest, F.regexp_replace(F.base64(F.unhex(digest)), r"\s", ""), F.upper(F.substring(digest, 1, 32)))
-    return words.union(chosen.where("doc_id is not null").select(F.explode(random), F.lit(True)))
+    words = chosen.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word")).select(F.lower("word").alias("word")).distinct()
+    twice = lambda mark, word: F.concat(F.lit(mark), word, F.lit(mark), word)
+    word = F.col("word")
+    names = [twice("_", word), twice("-", word), twice("/", word), twice("_", F.upper(word)), twice("", F.initcap(word)), F.concat(word, F.lit("="), word)]
+    known = chosen.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"))
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.pmod("id", F.lit(10_000)).cast("int"))
+    others = [F.date_format(day, form) for form in ("yyyy-MM-dd", "/yyyy/MM/dd/", "yyyyMMdd")] + [F.col("id").cast("string")]
+    others += [F.lit(mark * 20) for mark in "-=_+/"]
+    digest = F.regexp_replace(F.base64(F.unhex(F.sha2(F.concat_ws(" ", "id", "salt"), 512))), r"[\s=]", "")
+    plain = F.regexp_replace(digest, "[+/]", "")
+    random = known.withColumn("salt", F.explode(F.sequence(F.lit(1), F.lit(8)))).select(F.explode(F.array(digest, plain, F.lower(plain), F.upper(plain))), F.lit(True))
+    ordinary = words.select(F.explode(F.array(*names)).alias("string")).union(known.select(F.explode(F.array(*others))))
+    return ordinary.withColumn("random", F.lit(False)).union(random)
 
 
 def character_ratios(strings: DataFrame) -> list[float]:
@@ -63,7 +77,7 @@ def character_ratios(strings: DataFrame) -> list[float]:
     ordinary, from two Markov models that back off to single characters. Pair
     (a, b) of ASCII codes stands at 128 a + b."""
     chars = F.split("string", "")
-    pairs = strings.select("random", F.explode(F.zip_with(chars, F.slice(chars, 2, 1_000_000), lambda a, b: F.ascii(a) * 128 + F.ascii(b))).alias("pair"))
+    pairs = strings.select("random", F.explode(F.zip_with(chars, F.slice(chars, F.lit(2), F.size(chars)), lambda a, b: F.ascii(a) * 128 + F.ascii(b))).alias("pair"))
     rows = pairs.where("pair % 128 > 0 and pair < 16384").groupBy("random", "pair").count().collect()  # at most 2 x 128 x 128
     counts = {(row.random, row.pair): row["count"] for row in rows}
     total = lambda kind, pairs: sum(counts.get((kind, pair), 0) for pair in pairs)
@@ -79,10 +93,10 @@ def character_ratios(strings: DataFrame) -> list[float]:
 
 
 def _randomness(string: Column, ratios: Column) -> Column:
-    """Mean ratio of a string's neighbouring characters."""
+    """Log-likelihood ratio of a string, summed over its neighbouring characters."""
     start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum"))
     step = lambda done, c: F.struct(F.ascii(c).alias("last"), (done["sum"] + F.when((done["last"] > 0) & (F.ascii(c) > 0), F.get(ratios, done["last"] * 128 + F.ascii(c))).otherwise(0.0)).alias("sum"))
-    return F.aggregate(F.split(string, ""), start, step, lambda done: done["sum"]) / F.length(string)
+    return F.aggregate(F.split(string, ""), start, step, lambda done: done["sum"])
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
