@@ -5,6 +5,8 @@ Everything here is a column expression; texts never leave the JVM.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ from barsmith.session import run_dir, table_path
 
 MALE_TITLES, FEMALE_TITLES = r"(?:Mr\.?|Herr|Monsieur|Señor|Господин)", r"(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|Госпожа)"
 NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)*"
+#: Days and months that English and German write like names; they end a name.
+CALENDAR_WORDS = (
+    "Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday|January|February|March|April|May|June|July|August|September|October|November|December"
+    "|Montag|Dienstag|Mittwoch|Donnerstag|Freitag|Samstag|Sonntag|Januar|Februar|März|Mai|Juni|Juli|Oktober|Dezember"
+)
 #: What may stand between two digits of a phone number.
 _GAP = r"(?:[ ./-]?\(?|\)[ -]?| [/-] )"
 _DATE = r"(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][12][0-9]{3}|[12][0-9]{3}[./-][0-9]{1,2}[./-][0-9]{1,2})(?![0-9])"
@@ -34,7 +41,7 @@ ENTITIES = {
     "phone": "|".join(PHONES),
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9.])",
-    "person": rf"(?:{MALE_TITLES}|{FEMALE_TITLES}) {NAME}(?: {NAME}){{0,2}}",
+    "person": rf"(?:{MALE_TITLES}|{FEMALE_TITLES}) {NAME}(?: (?!(?:{CALENDAR_WORDS})(?![\p{{L}}\p{{M}}-])){NAME}){{0,2}}",
 }
 ANY_ENTITY = "|".join(ENTITIES.values())
 #: Calling codes, which phone numbers keep, as they do a leading zero.
@@ -212,6 +219,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with its personal data replaced.
 
-    The key comes from the setting ``spark.barsmith.surrogateKey``."""
-    key = spark.conf.get("spark.barsmith.surrogateKey", "barsmith")
+    The key comes from the setting ``spark.barsmith.surrogateKey``. Without it each run
+    draws a key of its own, so surrogates of different runs don't match."""
+    key = spark.conf.get("spark.barsmith.surrogateKey", None) or token_hex(32)
     return replace_entities(spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text"), key)
