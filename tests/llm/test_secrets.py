@@ -5,8 +5,6 @@ import random
 import string
 import sys
 
-from pyspark.sql import functions as F
-
 from barsmith.llm import secrets
 
 LETTERS = string.ascii_letters + string.digits
@@ -17,13 +15,13 @@ def found(docs, ratios):
 
 
 def test_random_strings_are_found_and_names_are_not(make_docs):
-    """Learns from the help texts of one half of the loaded modules, judges names of the other."""
-    modules = sorted(name for name, module in sys.modules.items() if module is not None)
-    texts = [sys.modules[name].__doc__ or "" for name in modules]
-    texts += [str(getattr(F, name).__doc__) for name in sorted(dir(F))[::2]]
-    ratios = secrets.character_ratios(secrets.labelled_strings(make_docs(texts), 10_000))
-    names = sorted({name for module in modules for name in dir(sys.modules[module]) if len(name) >= 12 and name.isascii()})
-    names = random.Random(2).sample(names, 2000)
+    """Learns from the help texts of every other loaded module, judges names that only the rest have."""
+    modules = [module for _, module in sorted(sys.modules.items()) if module is not None]
+    members = lambda chosen: {name for module in chosen for name in dir(module)}
+    texts = [str(vars(module)[name].__doc__) for module in modules[::2] for name in sorted(vars(module)) if callable(vars(module)[name])]
+    ratios = secrets.character_ratios(secrets.labelled_strings(make_docs(sorted(set(texts))[::5]), 10_000))
+    names = sorted(name for name in members(modules[1::2]) - members(modules[::2]) if len(name) >= 12 and name.isascii())
+    names = random.Random(2).sample(names, min(2000, len(names)))
     flagged = [name for name, spans in zip(names, found(make_docs(names), ratios)) if spans]
     assert len(flagged) < 0.01 * len(names), flagged
     # Credentials made up for the test.
