@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import round_half_away, safe_ratio, strip_blanks
+from barsmith.operators.bars import by_symbol
 from barsmith.operators.indicators import series
 
 
@@ -44,7 +45,7 @@ def adjust_for_dividends(staged: DataFrame, actions: DataFrame) -> DataFrame:
     day = F.unix_date("DATE")
     later_days = Window.partitionBy("SYMBOL").orderBy(F.desc(day)).rangeBetween(Window.unboundedPreceding, -1)
     split = F.when(F.col("kind") == "SPLIT", F.col("value"))
-    rows = bars.unionByName(events).repartition("SYMBOL").withColumns(
+    rows = by_symbol(bars.unionByName(events)).withColumns(
         {"_before": F.last("CLOSE", ignorenulls=True).over(forward), "_splits": F.coalesce(F.product(split).over(later_days), F.lit(1.0))}
     )
     paid = F.col("value") / F.col("_splits")

@@ -12,6 +12,9 @@ stacked ``Window`` nodes.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -41,6 +44,75 @@ def sma(column: str | Column, n: int) -> Column:
     return F.avg(column).over(last(n))
 
 
+# Rows in one run. The work of a frame grows with its length, so longer frames are
+# added up from runs, each computed once per row and looked up on earlier rows.
+RUN = 5
+
+
+def runs(*columns: str) -> dict:
+    """Count, sum and squared deviations of each column over the last RUN rows."""
+    rows = last(RUN)
+    return {
+        name: value
+        for c in columns
+        for name, value in {
+            f"_n_{c}": F.count(c).over(rows),
+            f"_sum_{c}": F.coalesce(F.sum(c).over(rows), F.lit(0.0)),
+            f"_sq_{c}": F.coalesce(F.var_pop(c).over(rows) * F.count(c).over(rows), F.lit(0.0)),
+        }.items()
+    }
+
+
+def _offsets(n: int) -> tuple[range, range]:
+    """Rows back to the whole runs, and to the single rows left over, of the last n rows."""
+    whole = n - n % RUN
+    return range(0, whole, RUN), range(whole, n)
+
+
+def earlier_runs(column: str, *periods: int) -> dict:
+    """The runs and single rows that frames of these lengths are added up from."""
+    out = {}
+    for n in periods:
+        whole, single = _offsets(n)
+        out |= {f"_{kind}_{column}_{k}": F.lag(f"_{kind}_{column}", k, 0).over(series()) for k in whole for kind in ("n", "sum", "sq")}
+        out |= {f"_row_{column}_{k}": F.lag(column, k).over(series()) for k in single}
+    return out
+
+
+def run_mean(column: str, n: int) -> Column:
+    """Unrounded mean over the last n rows, from :func:`earlier_runs`."""
+    whole, single = _offsets(n)
+    rows = [F.col(f"_row_{column}_{k}") for k in single]
+    total = reduce(add, [F.col(f"_sum_{column}_{k}") for k in whole] + [F.coalesce(r, F.lit(0.0)) for r in rows])
+    count = reduce(add, [F.col(f"_n_{column}_{k}") for k in whole] + [r.isNotNull().cast("int") for r in rows])
+    return safe_ratio(total, count)
+
+
+def run_deviation(column: str, n: int) -> Column:
+    """Sample deviation over the last n rows; NULL below two values.
+
+    Squared deviations within the runs, plus those of the runs' means from the mean of all."""
+    whole, single = _offsets(n)
+    mean = run_mean(column, n)
+    rows = [F.col(f"_row_{column}_{k}") for k in single]
+    between = lambda k: F.coalesce(F.col(f"_n_{column}_{k}") * F.pow(safe_ratio(F.col(f"_sum_{column}_{k}"), F.col(f"_n_{column}_{k}")) - mean, 2), F.lit(0.0))
+    squares = reduce(add, [F.col(f"_sq_{column}_{k}") + between(k) for k in whole] + [F.coalesce(F.pow(r - mean, 2), F.lit(0.0)) for r in rows])
+    count = reduce(add, [F.col(f"_n_{column}_{k}") for k in whole] + [r.isNotNull().cast("int") for r in rows])
+    return F.when(count > 1, F.sqrt(squares / (count - 1)))
+
+
+def with_runs(df: DataFrame, column: str, *periods: int) -> DataFrame:
+    """Add what :func:`run_mean` and :func:`run_deviation` read, unless it is there."""
+    df = df.withColumns({name: value for name, value in runs(column).items() if name not in df.columns})
+    return df.withColumns({name: value for name, value in earlier_runs(column, *periods).items() if name not in df.columns})
+
+
+def _add(df: DataFrame, column: str, periods, values: dict) -> DataFrame:
+    """Add ``values``, which read runs of ``column``; runs added for them are dropped again."""
+    wide = with_runs(df, column, *periods)
+    return wide.withColumns(values).drop(*[c for c in wide.columns if c not in df.columns])
+
+
 def prev(column: str | Column) -> Column:
     """Value on the previous row of the series (NULL on the first)."""
     return F.lag(column).over(series())
@@ -51,23 +123,22 @@ def prev(column: str | Column) -> Column:
 
 def moving_averages(df: DataFrame, periods=(5, 20, 50)) -> DataFrame:
     """MA_n = mean close over the last n rows, rounded to 4 places."""
-    return df.withColumns({f"MA_{n}": rnd(sma("CLOSE", n), 4) for n in periods})
+    return _add(df, "CLOSE", periods, {f"MA_{n}": rnd(run_mean("CLOSE", n), 4) for n in periods})
 
 
 def fast_slow_averages(df: DataFrame, fast: int = 12, slow: int = 26, places: int | None = 4) -> DataFrame:
     """EMA_fast, EMA_slow: simple means despite the names; rounded unless ``places`` is None."""
     out = {}
     for n in (fast, slow):
-        value = sma("CLOSE", n)
+        value = run_mean("CLOSE", n)
         out[f"EMA_{n}"] = value if places is None else rnd(value, places)
-    return df.withColumns(out)
+    return _add(df, "CLOSE", (fast, slow), out)
 
 
 def price_vs_average(df: DataFrame, period: int = 20) -> DataFrame:
     """PRICE_VS_MA20_PCT = (close / mean - 1) * 100, 4 places; NULL for a zero mean."""
-    return df.withColumn(
-        f"PRICE_VS_MA{period}_PCT", rnd((safe_ratio(F.col("CLOSE"), sma("CLOSE", period)) - 1) * 100, 4)
-    )
+    distance = rnd((safe_ratio(F.col("CLOSE"), run_mean("CLOSE", period)) - 1) * 100, 4)
+    return _add(df, "CLOSE", [period], {f"PRICE_VS_MA{period}_PCT": distance})
 
 
 # Relative gap below which two unrounded means count as equal. Means of equal
@@ -92,7 +163,8 @@ def average_regime(df: DataFrame, fast: int = 5, slow: int = 50) -> DataFrame:
     below, else NEUTRAL (always so while both frames cover the same rows, and
     on a flat series, whatever the summation noise).
     """
-    return df.withColumn("MA_CROSS_SIGNAL", regime_label(sma("CLOSE", fast), sma("CLOSE", slow)))
+    label = regime_label(run_mean("CLOSE", fast), run_mean("CLOSE", slow))
+    return _add(df, "CLOSE", (fast, slow), {"MA_CROSS_SIGNAL": label})
 
 
 def cross_event(fast: str, slow: str) -> tuple[Column, Column]:
@@ -141,10 +213,12 @@ def average_gain_loss(df: DataFrame, period: int = 14) -> DataFrame:
     d = close - previous close; gain = d if positive, loss = -d if negative,
     else 0, also on a first row.
     """
+    given = df.columns
     df = df.withColumns(gain_loss(F.col("CLOSE") - prev("CLOSE")))
-    return df.withColumns(
-        {f"AVG_GAIN_{period}": sma("_gain", period), f"AVG_LOSS_{period}": sma("_loss", period)}
-    ).drop("_gain", "_loss")
+    df = df.withColumns(runs("_gain", "_loss"))
+    wide = df.withColumns(earlier_runs("_gain", period) | earlier_runs("_loss", period))
+    means = {f"AVG_GAIN_{period}": run_mean("_gain", period), f"AVG_LOSS_{period}": run_mean("_loss", period)}
+    return wide.withColumns(means).select(*given, *means)
 
 
 def rsi_value(avg_gain: Column, avg_loss: Column) -> tuple[Column, Column]:
@@ -182,8 +256,8 @@ def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Data
     signal line the rounded mean of the rounded line over the last ``signal``
     rows; the histogram their rounded difference.
     """
-    df = df.withColumn("MACD_LINE", rnd(sma("CLOSE", fast) - sma("CLOSE", slow), 4))
-    df = df.withColumn("SIGNAL_LINE", rnd(sma("MACD_LINE", signal), 4))
+    df = _add(df, "CLOSE", (fast, slow), {"MACD_LINE": rnd(run_mean("CLOSE", fast) - run_mean("CLOSE", slow), 4)})
+    df = df.withColumn("SIGNAL_LINE", sma("MACD_LINE", signal)).withColumn("SIGNAL_LINE", rnd("SIGNAL_LINE", 4))
     df = df.withColumn("MACD_HISTOGRAM", rnd(F.col("MACD_LINE") - F.col("SIGNAL_LINE"), 4))
     return macd_signal(df)
 
@@ -232,12 +306,8 @@ def bollinger_bands(df: DataFrame, period: int = 20, k: float = 2, squeeze_thres
     The bands are built from the rounded middle and rounded sample deviation;
     percent B is not clamped; the squeeze flag is never NULL.
     """
-    df = df.withColumns(
-        {
-            "BB_MIDDLE": rnd(sma("CLOSE", period), 4),
-            "BB_STDDEV": rnd(F.stddev_samp("CLOSE").over(last(period)), 4),
-        }
-    )
+    middle = {"BB_MIDDLE": rnd(run_mean("CLOSE", period), 4), "BB_STDDEV": rnd(run_deviation("CLOSE", period), 4)}
+    df = _add(df, "CLOSE", [period], middle)
     return df.withColumns(band_columns(F.col("BB_MIDDLE"), F.col("BB_STDDEV"), F.col("CLOSE"), k, squeeze_threshold))
 
 
@@ -273,14 +343,9 @@ def daily_returns(df: DataFrame, volatility_period: int = 20) -> DataFrame:
     df = df.withColumn("PREV_ADJ_CLOSE", prev("CLOSE"))
     df = df.withColumn("ADJ_DAILY_CHANGE", F.col("CLOSE") - F.col("PREV_ADJ_CLOSE"))
     df = df.withColumn("_ret", safe_ratio(F.col("ADJ_DAILY_CHANGE"), F.col("PREV_ADJ_CLOSE")))
-    return df.withColumns(
-        {
-            **return_columns(F.col("PREV_ADJ_CLOSE"), F.col("_ret"), first_close()),
-            f"VOLATILITY_{volatility_period}D": rnd(
-                F.stddev_samp("_ret").over(last(volatility_period)) * 100, 4
-            ),
-        }
-    ).drop("_ret")
+    df = df.withColumns(return_columns(F.col("PREV_ADJ_CLOSE"), F.col("_ret"), first_close()))
+    volatility = rnd(run_deviation("_ret", volatility_period) * 100, 4)
+    return _add(df, "_ret", [volatility_period], {f"VOLATILITY_{volatility_period}D": volatility}).drop("_ret")
 
 
 # --- the five indicator tables ---------------------------------------------
@@ -299,7 +364,7 @@ RETURNS_COLUMNS = ["SYMBOL", "DATE", "CLOSE", "PREV_ADJ_CLOSE", "ADJ_DAILY_CHANG
 
 def averages_table(staged: DataFrame) -> DataFrame:
     """Rounded moving averages, distance from the 20-row mean and the regime label."""
-    df = staged.select("SYMBOL", "DATE", "CLOSE")
+    df = with_runs(staged.select("SYMBOL", "DATE", "CLOSE"), "CLOSE", 5, 12, 20, 26, 50)
     df = moving_averages(df).transform(fast_slow_averages).transform(price_vs_average).transform(average_regime)
     return df.select(*AVERAGES_COLUMNS)
 
@@ -311,7 +376,8 @@ def rsi_table(staged: DataFrame) -> DataFrame:
 
 def macd_table(staged: DataFrame) -> DataFrame:
     """MACD on simple 12/26-row means with unrounded EMA columns."""
-    df = fast_slow_averages(staged.select("SYMBOL", "DATE", "CLOSE"), places=None)
+    df = with_runs(staged.select("SYMBOL", "DATE", "CLOSE"), "CLOSE", 12, 26)
+    df = fast_slow_averages(df, places=None)
     return macd(df).select(*MACD_COLUMNS)
 
 

@@ -153,21 +153,32 @@ def all_indicators(staged: DataFrame) -> DataFrame:
     table, in one window plan over staged bars.
 
     The columns are grouped by how many window steps they depend on, so the
-    plan holds three ``Window`` operators over one exchange and one sort:
+    plan holds four ``Window`` operators over one exchange and one sort:
 
-    1. means, deviations and the previous close over CLOSE;
-    2. means and lags over the results of step 1 (RSI gain and loss means,
-       the MACD signal line, return volatility, the crossover event);
-    3. lags of the MACD line and signal line (the MACD label).
+    1. runs of CLOSE and the previous close;
+    2. means and deviations of CLOSE, added up from its runs, and runs of
+       gains, losses and returns;
+    3. RSI gain and loss means, return volatility, the MACD signal line and
+       the crossover event;
+    4. lags of the MACD line and signal line (the MACD label).
 
     Same frames and rounding as the single tables, so each projection in
     :data:`INDICATOR_PROJECTIONS` equals the table built on its own; unused
     windows are pruned from a projection's plan.
     """
-    sma, close = ind.sma, F.col("CLOSE")
-    s5, s20, s50 = sma("CLOSE", 5), sma("CLOSE", 20), sma("CLOSE", 50)
-    s12, s26 = sma("CLOSE", 12), sma("CLOSE", 26)
-    df = staged.withColumns(
+    mean, close = ind.run_mean, F.col("CLOSE")
+    df = staged.withColumns({**ind.runs("CLOSE"), "PREV_ADJ_CLOSE": ind.prev("CLOSE"), "_first_close": ind.first_close()})
+    change = close - F.col("PREV_ADJ_CLOSE")
+    df = df.withColumns(
+        {
+            "ADJ_DAILY_CHANGE": change,
+            "_ret": safe_ratio(change, F.col("PREV_ADJ_CLOSE")),
+            **ind.gain_loss(change),
+        }
+    )
+    df = df.withColumns({**ind.earlier_runs("CLOSE", 5, 12, 20, 26, 50), **ind.runs("_gain", "_loss", "_ret")})
+    s5, s12, s20, s26, s50 = (mean("CLOSE", n) for n in (5, 12, 20, 26, 50))
+    df = df.withColumns(
         {
             "MA_5": rnd(s5, 4),
             "MA_20": rnd(s20, 4),
@@ -179,27 +190,25 @@ def all_indicators(staged: DataFrame) -> DataFrame:
             "PRICE_VS_MA20_PCT": rnd((safe_ratio(close, s20) - 1) * 100, 4),
             "MA_REGIME": ind.regime_label(s5, s50),
             "BB_MIDDLE": rnd(s20, 4),
-            "BB_STDDEV": rnd(F.stddev_samp("CLOSE").over(ind.last(20)), 4),
+            "BB_STDDEV": rnd(ind.run_deviation("CLOSE", 20), 4),
             "MACD_LINE": rnd(s12 - s26, 4),
-            "PREV_ADJ_CLOSE": ind.prev("CLOSE"),
-            "_first_close": ind.first_close(),
         }
     )
-    change = close - F.col("PREV_ADJ_CLOSE")
     df = df.withColumns(
         {
-            "ADJ_DAILY_CHANGE": change,
-            "_ret": safe_ratio(change, F.col("PREV_ADJ_CLOSE")),
-            **ind.gain_loss(change),
+            **ind.earlier_runs("_gain", 14),
+            **ind.earlier_runs("_loss", 14),
+            **ind.earlier_runs("_ret", 20),
+            "_signal": ind.sma("MACD_LINE", 9),
+            "MA_CROSS_SIGNAL": ind.crossover_label(),
         }
     )
     df = df.withColumns(
         {
-            "AVG_GAIN_14": sma("_gain", 14),
-            "AVG_LOSS_14": sma("_loss", 14),
-            "SIGNAL_LINE": rnd(sma("MACD_LINE", 9), 4),
-            "VOLATILITY_20D": rnd(F.stddev_samp("_ret").over(ind.last(20)) * 100, 4),
-            "MA_CROSS_SIGNAL": ind.crossover_label(),
+            "SIGNAL_LINE": rnd("_signal", 4),
+            "AVG_GAIN_14": mean("_gain", 14),
+            "AVG_LOSS_14": mean("_loss", 14),
+            "VOLATILITY_20D": rnd(ind.run_deviation("_ret", 20) * 100, 4),
         }
     )
     rs, rsi_value = ind.rsi_value(F.col("AVG_GAIN_14"), F.col("AVG_LOSS_14"))
@@ -214,9 +223,8 @@ def all_indicators(staged: DataFrame) -> DataFrame:
         }
     )
     df = ind.macd_signal(df)
-    return df.withColumns({"PRICE_TREND": price_trend(), "VOLATILITY_SIGNAL": volatility_signal()}).drop(
-        "_first_close", "_ret", "_gain", "_loss"
-    )
+    df = df.withColumns({"PRICE_TREND": price_trend(), "VOLATILITY_SIGNAL": volatility_signal()})
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 def project_indicators(wide: DataFrame, name: str) -> DataFrame:
