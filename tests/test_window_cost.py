@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 import statistics
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from barsmith.functions.columns import round_half_away
 from barsmith.operators import bars
 from barsmith.operators.indicators import run_deviation, run_mean, with_runs
 from barsmith.operators.metrics import all_indicators
+from barsmith.plans import indicators
 from barsmith.schemas import BAR_SCHEMA
 
 
@@ -47,3 +49,12 @@ def test_tasks_grow_with_the_stored_bars(spark, workdir, monkeypatch):
     many = bars.by_symbol(stored).rdd.getNumPartitions()
     monkeypatch.setattr(bars, "TASK_BYTES", 1000)
     assert many >= 32 and many in (bars.by_symbol(stored).rdd.getNumPartitions(), 2 * bars.by_symbol(stored).rdd.getNumPartitions())
+
+
+def test_join_route_stores_nothing_but_its_tables(spark, workdir, monkeypatch):
+    day = dt.date(2026, 1, 1)
+    rows = [("AAA", day + dt.timedelta(i), 9.0, 10.0 + i % 7, 8.0, 20.0, 100) for i in range(60)]
+    spark.createDataFrame(rows, BAR_SCHEMA).write.parquet(f"{workdir}/price_bars.parquet")
+    monkeypatch.setattr(indicators, "run_dir", lambda spark, name: f"{workdir}/{name}")
+    assert indicators.mart_from_indicator_tables(spark, workdir).count() == 60
+    assert set(os.listdir(f"{workdir}/indicator_route")) == {"staged", "mart", *indicators.INDICATOR_DESCRIPTIONS}
