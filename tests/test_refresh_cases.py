@@ -1,5 +1,6 @@
 """The refreshed metrics table equals one built anew over the new bars."""
 
+import math
 from datetime import date, timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from barsmith.operators.metrics import daily_metrics
 from barsmith.operators.quality import check_exclusive_ranges
 from barsmith.operators.ordered import with_previous
 from barsmith.plans.indicators import write_mart
-from barsmith.plans.jobs import refresh_mart
+from barsmith.plans.jobs import changed_symbols, metrics_since, refresh_mart
 from pyspark.sql import functions as F
 
 BARS = "SYMBOL string, DATE date, OPEN double, CLOSE double, MIN double, MAX double, VOLUME long"
@@ -33,6 +34,18 @@ def test_symbol_that_loses_its_last_valid_bar_disappears(spark, workdir, buckets
         assert sorted(got) == sorted(want)
 
 
+def test_windows_of_a_refresh_read_only_rows_near_the_change(spark, workdir):
+    """Made-up closes of 300 days, of which one near the end is corrected."""
+    closes = [50 + 9 * math.sin(i * 1.7) for i in range(300)]
+    old, new = (bars(spark, {"AAA": own, "BBB": closes}) for own in (closes, [*closes[:280], 70.0, *closes[281:]]))
+    write_mart(daily_metrics(stage_bars(old)), f"{workdir}/mart")
+    changed = changed_symbols(old, new)
+    assert [(row.SYMBOL, row.since) for row in changed.collect()] == [("AAA", date(2026, 3, 2) + timedelta(days=280))]
+    assert metrics_since(new, changed).count() == 20
+    got = refresh_mart(spark, f"{workdir}/mart", old, new, candidates=changed.select(F.col("since").alias("DATE")))
+    assert sorted(got.collect()) == sorted(daily_metrics(stage_bars(new)).collect())
+
+
 def test_next_range_with_null_bound_fails(spark):
     ranges = spark.createDataFrame([("k", 1, 1, 2), ("k", 2, None, 9)], "k string, id int, low int, high int")
     failed = check_exclusive_ranges(ranges, "low", "high", ["k"]).collect()
