@@ -58,3 +58,14 @@ def test_join_route_stores_nothing_but_its_tables(spark, workdir, monkeypatch):
     monkeypatch.setattr(indicators, "run_dir", lambda spark, name: f"{workdir}/{name}")
     assert indicators.mart_from_indicator_tables(spark, workdir).count() == 60
     assert set(os.listdir(f"{workdir}/indicator_route")) == {"staged", "mart", *indicators.INDICATOR_DESCRIPTIONS}
+
+
+def test_indicator_tables_are_built_in_more_tasks_for_larger_staged_bars(spark, workdir, monkeypatch):
+    """Made-up bars of 60 symbols, few enough for one task unless its limit is lowered."""
+    day = dt.date(2026, 1, 1)
+    rows = [(f"S{s}", day + dt.timedelta(i), 9.0, 10.0 + i % 7, 8.0, 20.0, 100) for s in range(60) for i in range(30)]
+    bars.stage_bars(spark.createDataFrame(rows, BAR_SCHEMA)).write.parquet(f"{workdir}/staged")
+    monkeypatch.setattr(bars, "TASK_BYTES", 500)
+    tables = indicators.build_indicator_tables(spark.read.parquet(f"{workdir}/staged"), workdir)
+    assert all(table.count() == len(rows) for table in tables.values())
+    assert len(spark.read.parquet(f"{workdir}/all_indicators").inputFiles()) > 4
