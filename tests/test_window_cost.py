@@ -11,6 +11,7 @@ from barsmith.functions.columns import round_half_away
 from barsmith.operators import bars
 from barsmith.operators.indicators import run_deviation, run_mean, with_runs
 from barsmith.operators.metrics import all_indicators
+from barsmith.operators.quality import RowCheck, failing_rows
 from barsmith.plans import indicators
 from barsmith.schemas import BAR_SCHEMA
 
@@ -69,3 +70,22 @@ def test_indicator_tables_are_built_in_more_tasks_for_larger_staged_bars(spark,
     tables = indicators.build_indicator_tables(spark.read.parquet(f"{workdir}/staged"), workdir)
     assert all(table.count() == len(rows) for table in tables.values())
     assert len(spark.read.parquet(f"{workdir}/all_indicators").inputFiles()) > 4
+
+
+def test_jobs_with_many_expressions_run_in_short_methods(spark, workdir, monkeypatch):
+    """Made-up bars; the limit holds while tables are written, and the session has its own again."""
+    limit, limits = (lambda: int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))), {}
+    write, before = indicators.write_table, limit()
+    monkeypatch.setattr(indicators, "write_table", lambda df, path, *a, **b: limits.setdefault(os.path.basename(path), limit()) and write(df, path, *a, **b))
+    rows = [("AAA", dt.date(2026, 1, 1) + dt.timedelta(i), 9.0, 10.0 + i % 7, 8.0, 20.0, 100) for i in range(60)]
+    tables = indicators.build_indicator_tables(bars.stage_bars(spark.createDataFrame(rows, BAR_SCHEMA)), workdir, include_mart=True)
+    assert set(limits) == {"all_indicators", *tables} and set(limits.values()) == {8000} and limit() == before > 8000
+    assert len(spark.read.parquet(f"{workdir}/all_indicators").columns) < 30
+
+
+def test_only_failing_rows_are_read_and_tagged(spark, workdir):
+    spark.range(1000).write.parquet(f"{workdir}/numbers")
+    checks = [RowCheck("null", F.col("id").isNull()), RowCheck("large", F.col("id") >= 998, "id")]
+    failing = failing_rows(spark.read.parquet(f"{workdir}/numbers"), checks)
+    assert sorted(tuple(row) for row in failing.collect()) == [(998, "large", "998"), (999, "large", "999")]
+    assert "PushedFilters: [Or(IsNull(id),GreaterThanOrEqual(id,998))]" in failing._jdf.queryExecution().executedPlan().toString()
