@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import safe_ratio
+from barsmith.operators.bars import by_symbol
 from barsmith.operators.indicators import last, prev, series
 
 #: Ranges hold a close this many rows ahead in nine of ten cases.
@@ -64,10 +65,11 @@ def risk_sheet(adjusted: DataFrame, market: str) -> DataFrame:
 
     Reads ``ADJ_CLOSE`` where it is above 0. Measures that need two returns are NULL
     without them; a symbol that never fell has a fall of 0 and no dates. The market's
-    returns are one row per day, so joining them moves no other rows.
+    returns are one row per day, so joining them moves no other rows. Larger tables are
+    spread over more tasks, not over larger ones.
     """
     whole = Window.partitionBy("SYMBOL")
-    rows = adjusted.where("ADJ_CLOSE > 0").select("SYMBOL", "DATE", "ADJ_CLOSE")
+    rows = by_symbol(adjusted.where("ADJ_CLOSE > 0").select("SYMBOL", "DATE", "ADJ_CLOSE"))
     rows = rows.withColumns({
         "_return": F.col("ADJ_CLOSE") / prev("ADJ_CLOSE") - 1,
         "_peak": F.max(F.struct("ADJ_CLOSE", "DATE")).over(so_far()),

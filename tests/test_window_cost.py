@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import re
 import statistics
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from barsmith.operators import bars
 from barsmith.operators.indicators import run_deviation, run_mean, with_runs
 from barsmith.operators.metrics import all_indicators
 from barsmith.operators.quality import RowCheck, failing_rows
+from barsmith.operators.research import risk_sheet
 from barsmith.plans import indicators
 from barsmith.schemas import BAR_SCHEMA
 
@@ -89,3 +91,12 @@ def test_only_failing_rows_are_read_and_tagged(spark, workdir):
     failing = failing_rows(spark.read.parquet(f"{workdir}/numbers"), checks)
     assert sorted(tuple(row) for row in failing.collect()) == [(998, "large", "998"), (999, "large", "999")]
     assert "PushedFilters: [Or(IsNull(id),GreaterThanOrEqual(id,998))]" in failing._jdf.queryExecution().executedPlan().toString()
+
+
+def test_risk_sheets_are_made_in_more_tasks_for_larger_tables(spark, workdir, monkeypatch):
+    """Made-up closes, few enough for one task unless its limit is lowered."""
+    days = spark.range(2000).select(F.lit("AAA").alias("SYMBOL"), F.expr("date_add(date'2000-01-01', cast(id as int))").alias("DATE"), F.rand(1).alias("ADJ_CLOSE"))
+    days.write.parquet(f"{workdir}/adjusted")
+    monkeypatch.setattr(bars, "TASK_BYTES", 500)
+    plan = risk_sheet(spark.read.parquet(f"{workdir}/adjusted"), "AAA")._jdf.queryExecution().executedPlan().toString()
+    assert max(int(tasks) for tasks in re.findall(r"hashpartitioning\(SYMBOL#\d+, (\d+)\)", plan)) >= 32
