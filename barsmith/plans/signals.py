@@ -11,6 +11,7 @@ from barsmith.operators.metrics import daily_metrics
 from barsmith.operators.published import SIGNALS, mark_restated, published_signals
 from barsmith.operators.watchlist import watched_symbols
 from barsmith.plans.indicators import CHART_END, CHART_START, load_bars, staged
+from barsmith.plans.jobs import metrics_since
 from barsmith.plans.sqlparts import MART_CTES, STAGED, rnd
 from barsmith.session import run_dir, table_path
 from barsmith.sources import read_history, read_table, read_watch_entries, write_table
@@ -22,10 +23,12 @@ HORIZONS = [5, 20, 60]
 
 def signals_as_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's signals from the bars known that evening, so that a backtest uses no
-    hindsight; ``restated`` marks those that later corrections changed."""
+    hindsight; ``restated`` marks those that later corrections changed. Today's labels
+    are made only from each symbol's first day in the history on."""
     history = read_history(spark, table_path(tables_dir, "price_history"))
     published = published_signals(history).select("SYMBOL", "DATE", "CLOSE", "PRICE_TREND", *[name for name in SIGNALS if name != "PRICE_TREND"])
-    return mark_restated(published, daily_metrics(staged(spark, tables_dir)))
+    since = history.groupBy("SYMBOL").agg(F.min("DATE").alias("since"))
+    return mark_restated(published, metrics_since(load_bars(spark, tables_dir), since))
 
 
 def adjusted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,16 @@ def test_adjusted_table_is_stored_with_its_description(spark):
     assert all(field.metadata.get("comment") for field in stored.schema)
     folder = stored.inputFiles()[0].rsplit("/", 1)[0]
     assert table_description(spark, folder) == "Total-return closes and daily returns"
+
+
+def test_todays_labels_are_made_only_for_days_in_the_history(spark, workdir, monkeypatch):
+    """Made-up bars of 200 days, of which the history holds the last three."""
+    start, evening = dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 22)
+    bar = lambda day: ("A", start + dt.timedelta(day), 1.0, 10.0 + day % 7, None, None, 5)
+    version = lambda day: (f"k{day}", *bar(day), evening + dt.timedelta(day), evening + dt.timedelta(day), None, f"v{day}")
+    spark.createDataFrame([bar(day) for day in range(200)], BAR_SCHEMA).write.parquet(f"{workdir}/price_bars.parquet")
+    spark.createDataFrame([version(day) for day in range(197, 200)], HISTORY_SCHEMA).write.parquet(f"{workdir}/price_history.parquet")
+    monkeypatch.setattr(q, "mark_restated", lambda published, metrics: metrics)
+    metrics = q.signals_as_published(spark, workdir)
+    whole = daily_metrics(stage_bars(spark.read.parquet(f"{workdir}/price_bars.parquet"))).where(F.col("DATE") >= start + dt.timedelta(197))
+    assert metrics.count() == 3 and metrics.exceptAll(whole).count() == 0
