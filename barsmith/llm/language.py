@@ -25,6 +25,8 @@ UNKNOWN = "und"
 STRANGE_FROM = 3.0
 #: Windows of a language, kept apart, that are needed to tell what is usual in it.
 LEAST_APART = 60
+#: Windows filled at once: each byte in them takes up to 30 bytes of memory meanwhile.
+FILLED = 4_096
 
 
 def learn_from(column: str = "doc_id") -> Column:
@@ -41,7 +43,9 @@ def windows_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple
     inside = ragged_take(np.zeros(len(sizes), np.int64), counts) * WINDOW
     lengths = np.minimum(WINDOW, sizes[text] - inside)
     windows = np.zeros((len(text), WINDOW), np.uint8)
-    windows[np.arange(WINDOW) < lengths[:, None]] = data[ragged_take(starts[text] + inside, lengths)]
+    for i in range(0, len(text), FILLED):
+        part = slice(i, i + FILLED)
+        windows[part][np.arange(WINDOW) < lengths[part, None]] = data[ragged_take(starts[text[part]] + inside[part], lengths[part])]
     return windows, lengths, text
 
 

@@ -19,6 +19,10 @@ CONTEXT_SIZES = (128, 256, 512, 1024, 2048)
 STEP_TOKENS = 32_768
 #: Tokens packed together; bounds a task's memory.
 BLOCK_TOKENS = 4_000_000
+#: Bytes of text encoded at once: a token can take up to 50 times its bytes meanwhile.
+ENCODED_BYTES = 2 << 20
+#: Tokens of the pieces that are handed on at once.
+BATCH_TOKENS = 500_000
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -102,39 +106,43 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer_file: str, sizes: tuple[i
     doc_ids: list[int | None] = []
     lengths: list[int] = []
     ids: list[np.ndarray] = []
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+    names = [field.split()[0] for field in PIECES.split(", ")]
 
-    def packed() -> pa.RecordBatch:
+    def packed() -> Iterator[pa.RecordBatch]:
         nonlocal sequences, steps
-        data = np.concatenate(ids).astype("<u4").tobytes()
+        data = np.concatenate(ids).astype("<u4", copy=False)
+        ids.clear()
         first = np.cumsum([0, *lengths])
         windows = pack_block(lengths, sizes)
         groups = step_groups(windows, step_tokens)
-        columns: list[list] = [[] for _ in range(9)]
+        rows, tokens = [], 0
         for number, (size, pieces) in enumerate(windows):
             offset = 0
             for doc, start, n in pieces:
-                at = 4 * int(first[doc] + start)
-                row = (doc_ids[doc], start, n, data[at : at + 4 * n], lengths[doc], base + sequences + number, offset, size, base + steps + groups[number])
-                for column, value in zip(columns, row):
-                    column.append(value)
+                at = int(first[doc] + start)
+                rows.append((doc_ids[doc], start, n, data[at : at + n].tobytes(), lengths[doc], base + sequences + number, offset, size, base + steps + groups[number]))
                 offset += n
+            tokens += offset
+            if tokens >= BATCH_TOKENS or number == len(windows) - 1:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+                rows, tokens = [], 0
         sequences += len(windows)
         steps += max(groups) + 1
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-        names = [field.split()[0] for field in PIECES.split(", ")]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+        doc_ids.clear()
+        lengths.clear()
 
     for batch in batches:
-        for row, texts in text_slices(batch.column(1)):
+        for row, texts in text_slices(batch.column(1), ENCODED_BYTES):
             flat, counts = encoder.encode(texts)
             doc_ids += batch.column(0).slice(row, len(texts)).to_pylist()
             lengths += counts.tolist()
             ids.append(flat)
             if sum(map(len, ids)) >= BLOCK_TOKENS:
-                yield packed()
-                doc_ids, lengths, ids = [], [], []
+                yield from packed()
+        batch = texts = None  # or they stay in memory beside the next ones
     if lengths:
-        yield packed()
+        yield from packed()
 
 
 def pack_documents(
